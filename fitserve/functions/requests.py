@@ -51,26 +51,40 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
-def parse_request(text: Column, features: Sequence[str]) -> Column:
-    """Struct ``<request_id, model, payload<features>, parsed>`` for a JSON text column.
+def parse_request_raw(text: Column, features: Sequence[str]) -> Column:
+    """Spark's lenient parse of a request text: ``<request_id, model, payload, marker>``.
+
+    The marker holds the raw text when any part of the record failed to read.
+    """
+    return F.from_json(text, _with_corrupt(request_schema(features)), JSON_OPTIONS)
+
+
+def is_one_object(raw: Column, text: Column) -> Column:
+    """True when ``text`` (parsed as ``raw``) is one JSON object.
 
-    ``parsed`` is true when the text is one JSON object. Spark's reader marks a
-    record as damaged both when the text is not an object and when only a field
-    has the wrong type; only in that rare case a second, field-less parse tells
-    the two apart, so ordinary records are parsed once.
+    Spark's reader marks a record as damaged both when the text is not an object
+    and when only a field has the wrong type; only in that rare case a second,
+    field-less parse tells the two apart, so ordinary records are parsed once.
     """
-    full = F.from_json(text, _with_corrupt(request_schema(features)), JSON_OPTIONS)
     shape = F.from_json(text, T.StructType([T.StructField(_CORRUPT, T.StringType(), True)]),
                         JSON_OPTIONS)
-    is_object = (F.when(full.isNull(), F.lit(False))
-                 .when(full.getField(_CORRUPT).isNull(), F.lit(True))
-                 .otherwise(shape.isNotNull() & shape.getField(_CORRUPT).isNull()))
-    return F.struct(
-        F.when(is_object, full.getField("request_id")).alias("request_id"),
-        F.when(is_object, full.getField("model")).alias("model"),
-        F.when(is_object, full.getField("payload")).alias("payload"),
-        is_object.alias("parsed"),
-    )
+    return (F.when(raw.isNull(), F.lit(False))
+            .when(raw.getField(_CORRUPT).isNull(), F.lit(True))
+            .otherwise(shape.isNotNull() & shape.getField(_CORRUPT).isNull()))
+
+
+def request_fields(raw: Column, text: Column) -> list[Column]:
+    """request_id, model, payload (all null unless the text is one object) and ``parsed``."""
+    ok = is_one_object(raw, text)
+    return [F.when(ok, raw.getField("request_id")).alias("request_id"),
+            F.when(ok, raw.getField("model")).alias("model"),
+            F.when(ok, raw.getField("payload")).alias("payload"),
+            ok.alias("parsed")]
+
+
+def parse_request(text: Column, features: Sequence[str]) -> Column:
+    """Struct ``<request_id, model, payload<features>, parsed>`` for a JSON text column."""
+    return F.struct(*request_fields(parse_request_raw(text, features), text))
 
 
 def record_key(key: Column) -> Column:

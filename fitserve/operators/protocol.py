@@ -14,7 +14,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitserve.functions.requests import encode_request, parse_request, record_key
+from fitserve.functions.requests import (
+    encode_request,
+    is_one_object,
+    parse_request_raw,
+    record_key,
+)
 from fitserve.functions.responses import (
     class_or_index,
     classification_reply,
@@ -45,14 +50,25 @@ def decode_requests(records: DataFrame, features: Sequence[str],
     generator so later filters on its fields do not re-run it.
     """
     meta = [c for c in keep_meta if c in records.columns]
-    parsed = records.select(
+    text = F.col("value").cast("string")
+    # Generators materialise the parse and the object check once per record, so
+    # the filters and field accesses that follow do not each re-run them.
+    raw = records.select(
         *meta,
         record_key(F.col("key")).alias("record_key"),
-        F.inline(F.array(parse_request(F.col("value").cast("string"), features))),
+        F.col("value"),
+        F.inline(F.array(F.struct(parse_request_raw(text, features).alias("_raw")))),
+    )
+    checked = raw.select(
+        *meta, "record_key", "_raw",
+        F.inline(F.array(F.struct(is_one_object(F.col("_raw"), text).alias("parsed")))),
     )
-    return parsed.select(
-        *meta, "record_key", "request_id", "model",
-        *[F.col("payload").getField(f).alias(f) for f in features],
+    ok = F.col("parsed")
+    return checked.select(
+        *meta, "record_key",
+        F.when(ok, F.col("_raw.request_id")).alias("request_id"),
+        F.when(ok, F.col("_raw.model")).alias("model"),
+        *[F.when(ok, F.col("_raw.payload").getField(f)).alias(f) for f in features],
         "parsed",
     )
 
