@@ -113,6 +113,16 @@ def replies(scored: DataFrame, model: PipelineModel, task: str) -> DataFrame:
     return scored.select(rid.alias("key"), value.alias("value"))
 
 
+def respond_decoded(decoded: DataFrame, model: PipelineModel, model_name: str, task: str,
+                    features: Sequence[str] | None = None,
+                    finite_only: bool = False) -> DataFrame:
+    """Replies of ``model`` to already decoded requests (see :func:`decode_requests`)."""
+    features = list(features or models.pipeline_features(model))
+    admitted = admit(decoded, model_name, features, finite_only)
+    scored = models.score(model, admitted.select("request_id", "model", *features))
+    return replies(scored, model, task)
+
+
 def respond(records: DataFrame, model: PipelineModel, model_name: str, task: str,
             features: Sequence[str] | None = None, finite_only: bool = False) -> DataFrame:
     """Answer every admissible request for ``model_name``: one (key, value) reply per record.
@@ -121,10 +131,8 @@ def respond(records: DataFrame, model: PipelineModel, model_name: str, task: str
     scoring, so invalid rows never reach the model; repeats get a reply each time.
     """
     features = list(features or models.pipeline_features(model))
-    admitted = admit(decode_requests(records, features, keep_meta=()), model_name, features,
-                     finite_only)
-    scored = models.score(model, admitted.select("request_id", "model", *features))
-    return replies(scored, model, task)
+    decoded = decode_requests(records, features, keep_meta=())
+    return respond_decoded(decoded, model, model_name, task, features, finite_only)
 
 
 def encode_requests(df: DataFrame, model_name: str | Column, features: Sequence[str],
@@ -157,5 +165,5 @@ def decode_replies(records: DataFrame) -> DataFrame:
 
 __all__ = [
     "admissible", "admit", "decode_replies", "decode_requests", "encode_requests",
-    "is_complete", "project_envelope", "replies", "respond", "route",
+    "is_complete", "project_envelope", "replies", "respond", "respond_decoded", "route",
 ]
