@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fitserve import workspace
 from fitserve.functions.bands import band
 from fitserve.functions.split import TEST, TRAIN, side
 from fitserve.operators import metrics
-from fitserve.operators.prepare import clean, is_complete, random_split
+from fitserve.operators.prepare import clean, random_split
 from fitserve.schema import MIX_CLASS, MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
 
@@ -230,7 +231,15 @@ run_label_dictionary = _job(label_dictionary)
 run_decode_label_indexes = _job(decode_label_indexes)
 run_random_split_sizes = _job(random_split_sizes)
 run_assemble_features = _job(assemble_features)
-run_label_mix_tests = _job(label_mix_tests)
+
+
+def run_label_mix_tests(spark: SparkSession, tables_dir: str,
+                        output_path: str | None = None) -> DataFrame:
+    """Build the prepared training table of clean mix tests with their strength class and
+    keyed side, write it (replacing an earlier one) and return it as written."""
+    output_path = output_path or workspace.work_path(spark, "prepared", "mix_training_table")
+    label_mix_tests(mix_tests(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
 run_mean_predictor_baseline = _job(mean_predictor_baseline)
 run_majority_class_baseline = _job(majority_class_baseline)
 run_formula_regression_metrics = _job(formula_regression_metrics)

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitserve import workspace
 from fitserve.operators import models
 from fitserve.operators.prepare import strip_names
 from fitserve.schema import NEWS_TARGET, NEWS_URL
@@ -45,11 +46,11 @@ def scale_news_features(spark: SparkSession, tables_dir: str,
                         model_path: str | None = None) -> DataFrame:
     """Every article's 59 features divided by their sample standard deviation, without
     centring (a constant feature becomes 0): url, scaled. The fitted scaling stage,
-    which stores the factors, is saved at ``model_path`` when given."""
+    which stores the factors, is saved at ``model_path`` (default: under the shared
+    folder)."""
     df, features = _news(spark, tables_dir)
     typed = df.select(NEWS_URL, *[F.col(f).cast("double").alias(f) for f in features])
     fitted = Pipeline(stages=[models.assembler(features, "error"), models.scaler()]).fit(typed)
-    if model_path:
-        models.save_model(fitted, model_path)
+    models.save_model(fitted, model_path or workspace.work_path(spark, "models", "news_feature_scaler"))
     return fitted.transform(typed).select(
         NEWS_URL, vector_to_array(F.col(models.SCALED_COL)).alias("scaled"))

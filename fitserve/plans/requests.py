@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitserve import workspace
 from fitserve.operators import protocol, registry
 from fitserve.operators.prepare import strip_names
 from fitserve.schema import (
@@ -24,6 +25,7 @@ from fitserve.schema import (
     NEWS_URL,
     STRENGTH_REGRESSION_MODEL,
 )
+from fitserve.sources.streams import write_records
 from fitserve.sources.tables import (
     MIX_TESTS,
     MODEL_REGISTRY,
@@ -59,12 +61,17 @@ def request_admission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-def ignored_request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ignored_request_records(spark: SparkSession, tables_dir: str,
+                            output_path: str | None = None) -> DataFrame:
     """Every record no serving model answers, with the first reason: partition, offset,
-    timestamp, model, reason."""
-    return (_audited(spark, tables_dir)
-            .filter(F.col("outcome") != F.lit(registry.ANSWERED))
-            .select("partition", "offset", "timestamp", "model", F.col("outcome").alias("reason")))
+    timestamp, model, reason. Written to a quarantine table and returned as written."""
+    ignored = (_audited(spark, tables_dir)
+               .filter(F.col("outcome") != F.lit(registry.ANSWERED))
+               .select("partition", "offset", "timestamp", "model",
+                       F.col("outcome").alias("reason")))
+    output_path = output_path or workspace.work_path(spark, "quarantine", "ignored_requests")
+    ignored.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
 
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +116,20 @@ def check_training_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _to_folder(spark: SparkSession, records: DataFrame, folder: str | None, name: str) -> DataFrame:
+    folder = folder or workspace.work_path(spark, "outbox", name)
+    write_records(records, folder, mode="overwrite")
+    return spark.read.parquet(folder)
+
+
 def encode_mix_requests(spark: SparkSession, tables_dir: str,
-                        model_name: str = STRENGTH_REGRESSION_MODEL) -> DataFrame:
-    """Every mix test as a request record keyed by its sample_id, repeats included."""
+                        model_name: str = STRENGTH_REGRESSION_MODEL,
+                        folder: str | None = None) -> DataFrame:
+    """Every mix test as a request record keyed by its sample_id, repeats included,
+    written to a record folder (use ``kafka_write`` for a topic) and returned as written."""
     df = read_table(spark, tables_dir, MIX_TESTS)
-    return protocol.encode_requests(df, model_name, MIX_FEATURES, id_col=MIX_KEY)
+    records = protocol.encode_requests(df, model_name, MIX_FEATURES, id_col=MIX_KEY)
+    return _to_folder(spark, records, folder, "mix_requests")
 
 
 def news_features(df: DataFrame) -> list[str]:
@@ -122,7 +138,10 @@ def news_features(df: DataFrame) -> list[str]:
 
 
 def encode_news_requests(spark: SparkSession, tables_dir: str,
-                         model_name: str = NEWS_REGRESSION_MODEL) -> DataFrame:
-    """Every news article as a request record keyed by its url (null url, null key)."""
+                         model_name: str = NEWS_REGRESSION_MODEL,
+                         folder: str | None = None) -> DataFrame:
+    """Every news article as a request record keyed by its url (null url, null key),
+    written to a record folder and returned as written."""
     df = strip_names(read_table(spark, tables_dir, NEWS_ARTICLES))
-    return protocol.encode_requests(df, model_name, news_features(df), id_col=NEWS_URL)
+    records = protocol.encode_requests(df, model_name, news_features(df), id_col=NEWS_URL)
+    return _to_folder(spark, records, folder, "news_requests")

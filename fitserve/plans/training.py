@@ -74,8 +74,21 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([Row(**values)], schema)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The table over at least as many partitions as the cluster runs tasks at once.
+
+    Tree learners aggregate per partition, so a small table read from one file
+    would train on one core; a table that already has enough partitions (any
+    large input) is left as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def _persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """The prepared table, spread over the cluster and kept while the learner makes its
+    passes (memory first, then local disk; lost blocks are recomputed from the source)."""
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ------------------------------------------------------------ concrete strength
@@ -254,6 +267,7 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
     Summary: rows, train_rows, test_rows, rmse, r2.
     """
     spark = df.sparkSession
+    workspace.shared_dir(spark)  # tree learners checkpoint there
     prepared, features = prepare_news(df)
     prepared = _persisted(prepared)
     try:
@@ -266,8 +280,8 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
         rf_params = {**models.NEWS_FOREST_PRESET, **(params or {})}
         from pyspark.ml.regression import RandomForestRegressor
 
-        stages.append(RandomForestRegressor(featuresCol=features_col, labelCol=NEWS_TARGET,
-                                            **rf_params))
+        stages.append(models.tree_execution(
+            RandomForestRegressor(featuresCol=features_col, labelCol=NEWS_TARGET, **rf_params)))
         model = models.fit(stages, train)
         scored = models.score(model, test)
         sides = (train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t")))
@@ -402,15 +416,15 @@ def train_strength_band_classifier_from_csv(spark: SparkSession, tables_dir: str
     Summary: used_lines, train_rows, test_rows, num_labels, accuracy, weighted_f1.
     """
     workspace.shared_dir(spark)
-    prepared, _ = _csv_prepared(spark, tables_dir, quarantine_path)
-    prepared = prepared.withColumn(MIX_CLASS, band(MIX_TARGET))
+    cached, _ = _csv_prepared(spark, tables_dir, quarantine_path)
+    prepared = cached.withColumn(MIX_CLASS, band(MIX_TARGET))
     try:
         counts = _side_counts(prepared)
         model, scored, labels = fit_band_classifier(prepared, MIX_FEATURES, "rf")
         m = metrics.classification_metrics(
             metrics.confusion_counts(scored, MIX_CLASS, models.PREDICTED_CLASS_COL)).first()
     finally:
-        prepared.unpersist()
+        cached.unpersist()
     models.save_model(model, model_location(spark, MODEL_PATHS[("classification", "rf")],
                                             model_root))
     return _summary(spark, {"used_lines": counts["used_lines"], "train_rows": counts["train_rows"],

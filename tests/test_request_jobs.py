@@ -130,3 +130,19 @@ def test_edge_cases_of_the_lenient_reader(spark):
         assert row.r.request_id == rid, row.v
         got = row.r.payload.Cement if row.r.payload is not None else None
         assert _norm(got) == _norm(cement), row.v
+
+
+def test_encoded_news_requests_decode_back(spark, data_root, scratch_dir):
+    path = f"{data_root}/odd"
+    records = jobs.encode_news_requests(spark, path, folder=f"{scratch_dir}/news")
+    news = spark.read.parquet(f"{path}/news_articles.parquet")
+    features = jobs.news_features(news)
+    decoded = {}
+    for rec in records.collect():
+        parsed, rid, model, values = lenient_json.decode(rec.value.encode(), features)
+        assert parsed and model == "online_news_rf_regression" and rid == rec.key
+        decoded.setdefault(rid, []).append(tuple(values[f] for f in features))
+    want = {}
+    for row in news.collect():
+        want.setdefault(row.url, []).append(tuple(float(row[f]) for f in features))
+    assert {k: sorted(v) for k, v in decoded.items()} == {k: sorted(v) for k, v in want.items()}
