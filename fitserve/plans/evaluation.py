@@ -18,15 +18,19 @@ from fitserve.operators import metrics, models
 from fitserve.operators.prepare import clean, strip_names
 from fitserve.plans.training import prepare_news
 from fitserve.schema import MIX_FEATURES, MIX_KEY, MIX_TARGET, NEWS_TARGET, NEWS_URL
-from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_table
+from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_spread
 
 
 def _clean_mix(spark: SparkSession, tables_dir: str, keep=(MIX_KEY,)) -> DataFrame:
-    return clean(read_table(spark, tables_dir, MIX_TESTS), MIX_FEATURES, MIX_TARGET, keep=keep)
+    # Forest scoring costs about a millisecond of CPU per row, so a small table is
+    # spread over all task slots first.
+    return clean(read_spread(spark, tables_dir, MIX_TESTS), MIX_FEATURES, MIX_TARGET, keep=keep)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a result table and return it as written; ``replace`` swaps out an earlier
+    table at ``path``, otherwise an existing table is an error."""
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -47,7 +51,7 @@ def evaluate_saved_news_regressor(spark: SparkSession, tables_dir: str,
     """Score every news article with a saved news pipeline: scored_rows, rmse and r2 of
     ln(1 + shares), in log space. A null feature fails the job."""
     model = models.load_model(model_path)
-    prepared, _ = prepare_news(read_table(spark, tables_dir, NEWS_ARTICLES))
+    prepared, _ = prepare_news(read_spread(spark, tables_dir, NEWS_ARTICLES))
     scored = models.score(model, prepared)
     return metrics.regression_metrics(scored, NEWS_TARGET).select(
         F.col("rows").alias("scored_rows"), "rmse", "r2")
@@ -88,7 +92,8 @@ def score_mix_tests(spark: SparkSession, tables_dir: str, model_path: str,
     model = models.load_model(model_path)
     rows = _clean_mix(spark, tables_dir, keep=(MIX_KEY, "lab_code"))
     out = models.score(model, rows).select(MIX_KEY, "lab_code", MIX_TARGET, "prediction")
-    return _write(out, output_path or workspace.work_path(spark, "predictions", "mix_tests"))
+    return _write(out, output_path or workspace.work_path(spark, "predictions", "mix_tests"),
+                  replace=True)
 
 
 def score_news_articles(spark: SparkSession, tables_dir: str, model_path: str,
@@ -97,14 +102,14 @@ def score_news_articles(spark: SparkSession, tables_dir: str, model_path: str,
     prediction; written and read back. A null feature fails the job (the pipeline's
     assembler runs in error mode)."""
     model = models.load_model(model_path)
-    raw = strip_names(read_table(spark, tables_dir, NEWS_ARTICLES))
+    raw = strip_names(read_spread(spark, tables_dir, NEWS_ARTICLES))
     features = [c for c in raw.columns if c not in (NEWS_URL, NEWS_TARGET)]
     shares = F.col(NEWS_TARGET)
     rows = raw.select(NEWS_URL, NEWS_TARGET,
                       F.when(shares > -1, F.log1p(shares.cast("double"))).alias("log_shares"),
                       *[F.col(f).cast("double").alias(f) for f in features])
     out = models.score(model, rows).select(NEWS_URL, NEWS_TARGET, "log_shares", "prediction")
-    return _write(out, output_path or workspace.work_path(spark, "predictions", "news_articles"))
+    return _write(out, output_path or workspace.run_path(spark, "predictions", "news_articles"))
 
 
 def score_band_probabilities(spark: SparkSession, tables_dir: str, model_path: str,
@@ -115,4 +120,4 @@ def score_band_probabilities(spark: SparkSession, tables_dir: str, model_path: s
     scored = models.score(model, _clean_mix(spark, tables_dir))
     out = scored.select(MIX_KEY, F.col(models.PREDICTED_CLASS_COL).alias("predicted_class"),
                         vector_to_array(F.col("probability")).alias("probability"))
-    return _write(out, output_path or workspace.work_path(spark, "predictions", "band_probabilities"))
+    return _write(out, output_path or workspace.run_path(spark, "predictions", "band_probabilities"))

@@ -236,9 +236,9 @@ run_assemble_features = _job(assemble_features)
 def run_label_mix_tests(spark: SparkSession, tables_dir: str,
                         output_path: str | None = None) -> DataFrame:
     """Build the prepared training table of clean mix tests with their strength class and
-    keyed side, write it (replacing an earlier one) and return it as written."""
-    output_path = output_path or workspace.work_path(spark, "prepared", "mix_training_table")
-    label_mix_tests(mix_tests(spark, tables_dir)).write.mode("overwrite").parquet(output_path)
+    keyed side, write it and return it as written."""
+    output_path = output_path or workspace.run_path(spark, "prepared", "mix_training_table")
+    label_mix_tests(mix_tests(spark, tables_dir)).write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 run_mean_predictor_baseline = _job(mean_predictor_baseline)
 run_majority_class_baseline = _job(majority_class_baseline)

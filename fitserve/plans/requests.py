@@ -31,6 +31,7 @@ from fitserve.sources.tables import (
     MODEL_REGISTRY,
     NEWS_ARTICLES,
     REQUEST_LOG,
+    read_spread,
     read_table,
 )
 
@@ -42,14 +43,14 @@ def _serving(spark: SparkSession, tables_dir: str) -> list[registry.RegisteredMo
 def decode_request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request record as a typed row: partition, offset, record_key, request_id, model
     and the eight concrete features. Nothing is dropped or deduplicated."""
-    records = read_table(spark, tables_dir, REQUEST_LOG)
+    records = read_spread(spark, tables_dir, REQUEST_LOG)
     return protocol.decode_requests(records, MIX_FEATURES, keep_meta=("partition", "offset")).drop(
         "parsed")
 
 
 def _audited(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _serving(spark, tables_dir)
-    records = read_table(spark, tables_dir, REQUEST_LOG)
+    records = read_spread(spark, tables_dir, REQUEST_LOG)
     decoded = protocol.decode_requests(records, registry.all_features(models))
     return decoded.withColumn("outcome", registry.outcome(models))
 
@@ -69,8 +70,8 @@ def ignored_request_records(spark: SparkSession, tables_dir: str,
                .filter(F.col("outcome") != F.lit(registry.ANSWERED))
                .select("partition", "offset", "timestamp", "model",
                        F.col("outcome").alias("reason")))
-    output_path = output_path or workspace.work_path(spark, "quarantine", "ignored_requests")
-    ignored.write.mode("overwrite").parquet(output_path)
+    output_path = output_path or workspace.run_path(spark, "quarantine", "ignored_requests")
+    ignored.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
 
@@ -85,7 +86,7 @@ def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_per_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic per requested model name (exact text, null its own group): records,
     distinct non-null ids, first and last record time."""
-    records = read_table(spark, tables_dir, REQUEST_LOG)
+    records = read_spread(spark, tables_dir, REQUEST_LOG)
     decoded = protocol.decode_requests(records, (), keep_meta=("timestamp",))
     return decoded.groupBy("model").agg(
         F.count(F.lit(1)).alias("records"),
@@ -117,8 +118,8 @@ def check_training_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _to_folder(spark: SparkSession, records: DataFrame, folder: str | None, name: str) -> DataFrame:
-    folder = folder or workspace.work_path(spark, "outbox", name)
-    write_records(records, folder, mode="overwrite")
+    folder = folder or workspace.run_path(spark, "outbox", name)
+    write_records(records, folder, mode="errorifexists")
     return spark.read.parquet(folder)
 
 

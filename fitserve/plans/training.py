@@ -38,7 +38,7 @@ from fitserve.schema import (
     NEWS_TARGET,
     NEWS_URL,
 )
-from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_table
+from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_table, spread
 
 # Where each trained model is stored, relative to the model root (as the registry names them).
 MODEL_PATHS = {
@@ -74,17 +74,6 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([Row(**values)], schema)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """The table over at least as many partitions as the cluster runs tasks at once.
-
-    Tree learners aggregate per partition, so a small table read from one file
-    would train on one core; a table that already has enough partitions (any
-    large input) is left as it is, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def _persisted(df: DataFrame) -> DataFrame:
     """The prepared table, spread over the cluster and kept while the learner makes its
     passes (memory first, then local disk; lost blocks are recomputed from the source)."""
@@ -369,8 +358,8 @@ def _csv_prepared(spark: SparkSession, tables_dir: str, quarantine_path: str | N
     from fitserve.plans.ingest import parse_mix_exports
 
     parsed = parse_mix_exports(spark, tables_dir, allow_empty=False)
-    quarantine_path = quarantine_path or workspace.work_path(spark, "ingest", "training_quarantine")
-    parsed.quarantine.write.mode("overwrite").parquet(quarantine_path)
+    quarantine_path = quarantine_path or workspace.run_path(spark, "ingest", "training_quarantine")
+    parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).count()
     prepared = parsed.rows.withColumn("side", side("file_name", "line_no"))
     return _persisted(prepared), quarantined

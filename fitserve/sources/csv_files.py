@@ -29,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, trim: bool = False,
 
 
 def write_csv(df: DataFrame, path: str, padded: bool = False) -> None:
-    """Write a table as CSV files with a header, replacing earlier files.
+    """Write a table as CSV files with a header into a new folder.
 
     ``padded`` puts a space after every comma, header included, as some exports do.
     """
@@ -40,6 +40,6 @@ def write_csv(df: DataFrame, path: str, padded: bool = False) -> None:
         first, *rest = df.columns
         out = df.select(F.col(first).cast("string").alias(first),
                         *[F.concat(F.lit(" "), F.col(c).cast("string")).alias(f" {c}") for c in rest])
-    (out.write.mode("overwrite").option("header", "true")
+    (out.write.mode("errorifexists").option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))

@@ -22,3 +22,19 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """The table over at least as many partitions as the cluster runs tasks at once.
+
+    A small table stored as one file is read by one task; per-row work such as JSON
+    parsing or tree aggregation would then run on one core. A table that already has
+    enough partitions (any large input) is returned as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, spread over the cluster's task slots when it is small."""
+    return spread(read_table(spark, tables_dir, name))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,12 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder."""
     return os.path.join(shared_dir(spark), *parts)
+
+
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder under the shared folder for one run's output.
+
+    Jobs write their default outputs to a fresh folder each run instead of replacing
+    what an earlier run left, so nothing they did not make themselves is removed.
+    """
+    return work_path(spark, *parts, f"run-{uuid.uuid4().hex}")
