@@ -74,10 +74,36 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([Row(**values)], schema)
 
 
+# Split statistics one tree-learning task may hold at once (MLlib's maxMemoryInMB).
+TREE_TASK_MEMORY_MB = 256
+
+
+def _memory_mb(text: str) -> int:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def training_partitions(spark: SparkSession) -> int | None:
+    """How many partitions a small training table may be spread over.
+
+    Each concurrent tree-learning task can hold a full set of split statistics. In
+    local mode all tasks share the driver's heap, so at most half of it is given to
+    them; on a cluster executors size their own task slots.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return None
+    heap_mb = _memory_mb(sc.getConf().get("spark.driver.memory", "1g"))
+    return max(1, heap_mb // (2 * TREE_TASK_MEMORY_MB))
+
+
 def _persisted(df: DataFrame) -> DataFrame:
     """The prepared table, spread over the cluster and kept while the learner makes its
     passes (memory first, then local disk; lost blocks are recomputed from the source)."""
-    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread(df, training_partitions(df.sparkSession)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # ------------------------------------------------------------ concrete strength

@@ -24,14 +24,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """The table over at least as many partitions as the cluster runs tasks at once.
+def spread(df: DataFrame, max_partitions: int | None = None) -> DataFrame:
+    """The table over at least as many partitions as the cluster runs tasks at once
+    (at most ``max_partitions``).
 
     A small table stored as one file is read by one task; per-row work such as JSON
     parsing or tree aggregation would then run on one core. A table that already has
     enough partitions (any large input) is returned as it is, with no shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
+    if max_partitions is not None:
+        target = max(1, min(target, max_partitions))
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
