@@ -60,7 +60,7 @@ def test_empty_table_and_null_ids(spark):
 
 def test_least_squares_uses_up_a_histogram_that_fits():
     counts = np.zeros(100, dtype=int)
-    counts[[30, 70, 20, 50]] = [40, 40, 10, 25]
+    counts[[30, 70, 20, 50]] = [50, 40, 10, 30]
     combinations = fill_combinations(counts)
     assert (combinations.sum(axis=1) == 100).all()
     repeats = repeat_counts(combinations, counts, steps=2000)
