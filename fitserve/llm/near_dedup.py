@@ -176,7 +176,8 @@ def similar_links(documents: DataFrame, nodes: DataFrame, words: int, percent: i
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    members = nodes.select("doc_id").distinct()
+    # The members grow with the corpus; a merge join treats them alike at every size.
+    members = nodes.select("doc_id").distinct().hint("merge")
     sets = (documents.join(members, "doc_id", "left_semi")
             .mapInArrow(full_sets, "doc_id long, hashes binary"))
     return nodes.join(sets, "doc_id").groupBy("node").applyInArrow(compare, "a long, b long")
