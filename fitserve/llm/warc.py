@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve.sources.tables import read_table
-from fitserve.workspace import run_path
+from fitserve.workspace import run_path, staged
 
 _LINE = "\r\n"
 _PAGE = "urn:page:"
@@ -43,14 +43,15 @@ def refer_to_copies(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Add ``digest`` (SHA-1 of the payload), ``bytes`` and ``refers_to``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest id
-    keeps its payload and the others refer to it. Only digests and ids are grouped, and the
-    groups are few rows beside the pages, which is what the join's size estimate goes by.
+    keeps its payload and the others refer to it. Only digests and ids are grouped. The groups
+    of several pages are written first, so that Spark knows their size and moves the pages
+    themselves only where the groups are too many to send to every task.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.withColumns({"digest": F.sha1(payload), "bytes": F.octet_length(payload)})
-    shared = (pages.where(F.col("bytes") >= least_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
-              .where("copies > 1").select("digest", "holder"))
+    shared = staged(pages.where(F.col("bytes") >= least_bytes).groupBy("digest")
+                    .agg(F.max("page_id").alias("holder"), F.count("*").alias("copies"))
+                    .where("copies > 1").select("digest", "holder"), "shared_payloads")
     refers = F.when(F.col("page_id") != F.col("holder"), F.col("holder"))
     return (pages.join(shared, "digest", "left").withColumn("refers_to", refers).drop("holder"))
 
