@@ -2,11 +2,14 @@
 
 A row's side depends only on its key, so repeated rows and replicate copies of a
 key always land on the same side, whatever the partitioning or the cluster size.
-No shuffle is needed: the side is a pure column expression.
+No shuffle is needed: the side is a pure column expression. Tables without a key are
+split by a hash of the whole row, which is as independent of partitions and machines.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,3 +47,12 @@ def side(*key_parts: Column | str, seed: int = SPLIT_SEED,
     return F.when(is_train(*key_parts, seed=seed, train_percent=train_percent),
                   F.lit(TRAIN)).otherwise(F.lit(TEST))
 
+
+def row_side(columns: Sequence[str], train_share: float = TRAIN_PERCENT / 100,
+             seed: int = SPLIT_SEED) -> Column:
+    """'train' with probability ``train_share``, drawn by a hash of the row's ``columns``;
+    equal rows share a side."""
+    steps = 1 << 30
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(steps))
+    return F.when(drawn < F.lit(int(train_share * steps)), F.lit(TRAIN)).otherwise(F.lit(TEST))
+

@@ -77,6 +77,9 @@ def tree_execution(est):
     """
     if est.hasParam("cacheNodeIds"):
         est.setCacheNodeIds(True)
+    if est.hasParam("maxMemoryInMB"):
+        # Split statistics a task may hold: small enough for many tasks in one heap.
+        est.setMaxMemoryInMB(64)
     if est.hasParam("checkpointInterval"):
         est.setCheckpointInterval(10)
     return est

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitserve.functions.bands import band
-from fitserve.functions.split import TEST, TRAIN, side
+from fitserve.functions.split import TEST, TRAIN, row_side, side
 
 
 def strip_names(df: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def keyed_split(df: DataFrame, *key_parts: str) -> tuple[DataFrame, DataFrame]:
 
 
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Unkeyed split: each row trains independently with probability weights[0]."""
-    train, test = df.randomSplit(list(weights), seed)
-    return train, test
+    """Unkeyed split: a row trains with probability weights[0] of their sum."""
+    s = row_side(df.columns, weights[0] / sum(weights), seed)
+    return df.filter(s == F.lit(TRAIN)), df.filter(s == F.lit(TEST))
 
 
 def class_distribution(df: DataFrame, col: str, out: str = "rows") -> DataFrame:

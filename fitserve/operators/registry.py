@@ -1,8 +1,8 @@
 """The model registry: which models exist, what they need and where they live.
 
-The registry is a small configuration table (one row per model). Jobs read it
-once on the driver, with a hard size check, and turn it into per-model filters
-and scoring branches; request data never goes through the driver.
+The registry is a configuration table (one row per model). Jobs read the rows they
+serve once on the driver, where each needs a loaded pipeline anyway, and turn them
+into per-model filters and scoring branches; request data never goes through the driver.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A registry beyond this many rows is refused rather than collected.
-MAX_REGISTRY_ROWS = 10_000
-
 SERVING = "serving"
 STAGING = "staging"
 RETIRED = "retired"
@@ -52,11 +49,9 @@ def registered_models(registry: DataFrame,
                       statuses: Sequence[str] | None = (SERVING,)) -> list[RegisteredModel]:
     """Registry rows with one of ``statuses`` (all rows when None), in name order."""
     rows = registry if statuses is None else registry.filter(F.col("status").isin(list(statuses)))
-    got = rows.orderBy("model_name").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(got) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"registry has more than {MAX_REGISTRY_ROWS} rows")
     return [RegisteredModel(r.model_name, r.task, r.algorithm, r.target,
-                            tuple(r.features or ()), r.status, r.model_path) for r in got]
+                            tuple(r.features or ()), r.status, r.model_path)
+            for r in rows.orderBy("model_name").collect()]
 
 
 def all_features(models: Sequence[RegisteredModel]) -> list[str]:

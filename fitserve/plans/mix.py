@@ -16,9 +16,9 @@ from pyspark.sql.window import Window
 
 from fitserve import workspace
 from fitserve.functions.bands import band
-from fitserve.functions.split import TEST, TRAIN, side
+from fitserve.functions.split import TEST, TRAIN, row_side, side
 from fitserve.operators import metrics
-from fitserve.operators.prepare import clean, random_split
+from fitserve.operators.prepare import clean
 from fitserve.schema import MIX_CLASS, MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
 
@@ -109,14 +109,12 @@ def decode_label_indexes(df: DataFrame) -> DataFrame:
 
 def random_split_sizes(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
     """clean_rows, train_rows, test_rows of an unkeyed random split."""
-    train, test = random_split(clean_mix(df, keep=()), weights, seed)
-    sides = (train.select(F.lit(1).alias("_t"))
-             .unionByName(test.select(F.lit(0).alias("_t"))))
-    zero = F.lit(0).cast("bigint")
-    return sides.agg(
+    rows = clean_mix(df, keep=())
+    drawn = row_side(rows.columns, weights[0] / sum(weights), seed)
+    return rows.withColumn("_side", drawn).agg(
         F.count(F.lit(1)).alias("clean_rows"),
-        F.coalesce(F.sum("_t").cast("bigint"), zero).alias("train_rows"),
-        F.coalesce(F.sum(1 - F.col("_t")).cast("bigint"), zero).alias("test_rows"),
+        F.count(F.when(F.col("_side") == TRAIN, 1)).alias("train_rows"),
+        F.count(F.when(F.col("_side") == TEST, 1)).alias("test_rows"),
     )
 
 

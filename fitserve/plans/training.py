@@ -14,15 +14,18 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve import workspace
 from fitserve.functions.bands import band
-from fitserve.functions.split import TEST, TRAIN, side
+from fitserve.functions.split import TEST, TRAIN, row_side, side
 from fitserve.operators import metrics, models
+from fitserve.operators.registry import registered_models
 from fitserve.operators.prepare import (
     cast_double,
+    class_distribution,
     drop_columns,
     is_complete,
     log_target,
@@ -38,7 +41,8 @@ from fitserve.schema import (
     NEWS_TARGET,
     NEWS_URL,
 )
-from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_table, spread
+from fitserve.sources.csv_files import read_csv
+from fitserve.sources.tables import MIX_TESTS, MODEL_REGISTRY, NEWS_ARTICLES, read_table
 
 # Where each trained model is stored, relative to the model root (as the registry names them).
 MODEL_PATHS = {
@@ -74,46 +78,41 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([Row(**values)], schema)
 
 
-# Split statistics one tree-learning task may hold at once (MLlib's maxMemoryInMB).
-TREE_TASK_MEMORY_MB = 256
+# Partitions of a training table. Forests sample rows partition by partition, so this number
+# is part of a model's definition like its seed, and no setting of the machine changes it.
+TRAINING_PARTITIONS = 8
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
+def _persisted(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """The prepared table in ``partitions`` parts that depend on its rows alone, kept while the
+    learner makes its passes (memory first, then local disk; lost blocks are recomputed).
 
-
-def training_partitions(spark: SparkSession) -> int | None:
-    """How many partitions a small training table may be spread over.
-
-    Each concurrent tree-learning task can hold a full set of split statistics. In
-    local mode all tasks share the driver's heap, so at most half of it is given to
-    them; on a cluster executors size their own task slots.
+    Raise ``partitions`` for tables whose parts would not fit an executor's memory.
     """
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        return None
-    heap_mb = _memory_mb(sc.getConf().get("spark.driver.memory", "1g"))
-    return max(1, heap_mb // (2 * TREE_TASK_MEMORY_MB))
+    rows = F.xxhash64(*df.columns)
+    return (df.repartition(partitions, rows).sortWithinPartitions(rows, *df.columns)
+            .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def _persisted(df: DataFrame) -> DataFrame:
-    """The prepared table, spread over the cluster and kept while the learner makes its
-    passes (memory first, then local disk; lost blocks are recomputed from the source)."""
-    return spread(df, training_partitions(df.sparkSession)).persist(StorageLevel.MEMORY_AND_DISK)
+def _write_report(report: DataFrame, model_path: str | None, name: str) -> None:
+    """Write a report of a training beside its model, replacing the earlier training's."""
+    if model_path:
+        report.coalesce(1).write.mode("overwrite").parquet(f"{model_path}_reports/{name}")
 
 
 # ------------------------------------------------------------ concrete strength
 
-def _prepare_mix(df: DataFrame, features: Sequence[str], target: str, key: str,
+def _prepare_mix(df: DataFrame, features: Sequence[str], target: str, key: str | None,
                  lenient: bool) -> tuple[DataFrame, dict]:
-    """Clean rows with a keyed side, and the row counts (one pass over the raw table)."""
-    require_columns(df, [key, *features, target])
+    """Clean rows with their side, and the row counts (one pass over the raw table).
+
+    Without a key, the side is drawn by the whole row.
+    """
+    keys = [key] if key else []
+    require_columns(df, [*keys, *features, target])
     cols = [*features, target]
-    typed = cast_double(df.select(key, *cols), cols, lenient).withColumn("side", side(key))
+    typed = cast_double(df.select(*keys, *cols), cols, lenient)
+    typed = typed.withColumn("side", side(key) if key else row_side(cols))
     ok = is_complete(cols)
     counts = typed.agg(
         F.count(F.lit(1)).alias("input_rows"),
@@ -135,10 +134,12 @@ def fit_regressor(prepared: DataFrame, features: Sequence[str], target: str, alg
 
 def train_regressor(df: DataFrame, algorithm: str = "rf", model_path: str | None = None,
                     features: Sequence[str] = MIX_FEATURES, target: str = MIX_TARGET,
-                    key: str = MIX_KEY, params: dict | None = None,
+                    key: str | None = MIX_KEY, params: dict | None = None,
                     lenient: bool = False) -> TrainingResult:
-    """Train a strength regressor on a keyed 80/20 split, evaluate it on the test side and
-    save it (replacing an earlier model at ``model_path``).
+    """Train a strength regressor on an 80/20 split, evaluate it on the test side and save it
+    (replacing an earlier model at ``model_path``). The split is by ``key``, or by the whole
+    row for tables without one. The summary and a preview of 10 scored test rows are written
+    to ``<model_path>_reports``.
 
     Summary: input_rows, clean_rows, train_rows, test_rows, rmse, r2.
     """
@@ -146,9 +147,11 @@ def train_regressor(df: DataFrame, algorithm: str = "rf", model_path: str | None
     workspace.shared_dir(spark)  # boosting checkpoints its state there
     prepared, counts = _prepare_mix(df, features, target, key, lenient)
     prepared = _persisted(prepared)
+    shown = [*([key] if key else []), target, "prediction"]
     try:
         model, scored = fit_regressor(prepared, features, target, algorithm, params)
         m = metrics.regression_metrics(scored, target).first()
+        _write_report(preview(scored, shown, 10), model_path, "preview")
     finally:
         prepared.unpersist()
     if model_path:
@@ -156,8 +159,8 @@ def train_regressor(df: DataFrame, algorithm: str = "rf", model_path: str | None
     summary = _summary(spark, {**counts, "rmse": m["rmse"], "r2": m["r2"]},
                        "input_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint, "
                        "rmse double, r2 double")
-    return TrainingResult(model, summary, model_path, scored,
-                          {"preview": preview(scored, [key, target, "prediction"], 10)})
+    _write_report(summary, model_path, "summary")
+    return TrainingResult(model, summary, model_path, scored, {"preview": preview(scored, shown, 10)})
 
 
 def linear_coefficients(model: PipelineModel, features: Sequence[str]) -> list[tuple[str, int, float]]:
@@ -220,9 +223,13 @@ def fit_band_classifier(prepared: DataFrame, features: Sequence[str], algorithm:
 
 
 def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str | None = None,
-                          features: Sequence[str] = MIX_FEATURES, key: str = MIX_KEY,
+                          features: Sequence[str] = MIX_FEATURES, key: str | None = MIX_KEY,
                           params: dict | None = None, lenient: bool = False) -> TrainingResult:
-    """Band strength into classes, train a classifier on a keyed 80/20 split, evaluate and save.
+    """Band strength into classes, train a classifier on an 80/20 split, evaluate and save.
+
+    The split is by ``key``, or by the whole row for tables without one. The summary, the class
+    distribution and a preview of 15 scored test rows with their probabilities are written to
+    ``<model_path>_reports``.
 
     Summary: clean_rows, train_rows, test_rows, num_labels, accuracy, weighted_f1,
     weighted_precision, weighted_recall (true-class weights).
@@ -231,12 +238,17 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
     workspace.shared_dir(spark)
     prepared, counts = _prepare_mix(df, features, MIX_TARGET, key, lenient)
     prepared = _persisted(prepared.withColumn(MIX_CLASS, band(MIX_TARGET)))
+    shown = [*([key] if key else []), MIX_TARGET, MIX_CLASS, models.PREDICTED_CLASS_COL,
+             "probability"]
     try:
-        distribution = (prepared.groupBy(MIX_CLASS).agg(F.count(F.lit(1)).alias("rows"))
-                        .orderBy(MIX_CLASS).collect())
+        distribution = class_distribution(prepared, MIX_CLASS)
+        _write_report(distribution, model_path, "class_distribution")
+        distribution = distribution.collect()
         model, scored, labels = fit_band_classifier(prepared, features, algorithm, params)
         m = metrics.classification_metrics(
             metrics.confusion_counts(scored, MIX_CLASS, models.PREDICTED_CLASS_COL)).first()
+        _write_report(preview(scored.withColumn("probability", vector_to_array("probability")),
+                              shown, 15), model_path, "preview")
     finally:
         prepared.unpersist()
     if model_path:
@@ -250,10 +262,11 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
                        "clean_rows bigint, train_rows bigint, test_rows bigint, num_labels int, "
                        "accuracy double, weighted_f1 double, weighted_precision double, "
                        "weighted_recall double")
+    _write_report(summary, model_path, "summary")
     return TrainingResult(model, summary, model_path, scored, {
         "labels": labels,
         "class_distribution": [(r[MIX_CLASS], r["rows"]) for r in distribution],
-        "preview": preview(scored, [key, MIX_TARGET, MIX_CLASS, models.PREDICTED_CLASS_COL], 15),
+        "preview": preview(scored, shown, 15),
     })
 
 
@@ -275,18 +288,23 @@ def prepare_news(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bool = True,
-                         params: dict | None = None, seed: int = 42) -> TrainingResult:
-    """Forest on log shares with an optional scaling stage, random 80/20 split; a null
-    feature fails (the assembler runs in error mode). Predictions stay in log space.
+                         params: dict | None = None, seed: int = 42,
+                         expected: Sequence[str] = ()) -> TrainingResult:
+    """Forest on log shares with an optional scaling stage, 80/20 split by a hash of the row; a
+    null feature fails (the assembler runs in error mode), and so do missing columns of those
+    ``expected``, naming all of them. Predictions stay in log space.
 
     Summary: rows, train_rows, test_rows, rmse, r2.
     """
     spark = df.sparkSession
     workspace.shared_dir(spark)  # tree learners checkpoint there
+    if expected:
+        require_columns(strip_names(df), [*expected, NEWS_TARGET])
     prepared, features = prepare_news(df)
-    prepared = _persisted(prepared)
+    prepared = _persisted(prepared.withColumn("side", row_side(prepared.columns, seed=seed)))
     try:
-        train, test = prepared.randomSplit([0.8, 0.2], seed)
+        train = prepared.filter(F.col("side") == TRAIN)
+        test = prepared.filter(F.col("side") == TEST)
         stages = [models.assembler(features, "error")]
         features_col = models.FEATURES_COL
         if scale:
@@ -299,8 +317,9 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
             RandomForestRegressor(featuresCol=features_col, labelCol=NEWS_TARGET, **rf_params)))
         model = models.fit(stages, train)
         scored = models.score(model, test)
-        sides = (train.select(F.lit(1).alias("t")).unionByName(test.select(F.lit(0).alias("t")))
-                 .agg(F.count(F.lit(1)).alias("rows"), F.sum("t").alias("train_rows")).first())
+        sides = prepared.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col("side") == TRAIN, 1)).alias("train_rows")).first()
         m = metrics.regression_metrics(scored, NEWS_TARGET).first()
     finally:
         prepared.unpersist()
@@ -311,6 +330,7 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
     summary = _summary(spark, {"rows": rows, "train_rows": train_rows,
                                "test_rows": rows - train_rows, "rmse": m["rmse"], "r2": m["r2"]},
                        "rows bigint, train_rows bigint, test_rows bigint, rmse double, r2 double")
+    _write_report(summary, model_path, "summary")
     return TrainingResult(model, summary, model_path, scored, {"features": features})
 
 
@@ -365,8 +385,11 @@ def _news_job(scale: bool) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> DataFrame:
         path = model_location(spark, MODEL_PATHS[("news", "scaled" if scale else "unscaled")],
                               model_root)
+        served = [model for model in registered_models(
+            read_table(spark, tables_dir, MODEL_REGISTRY), None) if model.target == NEWS_TARGET]
+        expected = sorted({name for model in served for name in model.features})
         return train_news_regressor(read_table(spark, tables_dir, NEWS_ARTICLES), path,
-                                    scale=scale).summary
+                                    scale=scale, expected=expected).summary
     run.__name__ = "train_news_share_regressor" + ("" if scale else "_unscaled")
     run.__doc__ = ("Train the article popularity forest on log shares"
                    + (" with scaled features" if scale else " without scaling")
@@ -378,6 +401,29 @@ train_news_share_regressor = _news_job(True)
 train_news_share_regressor_unscaled = _news_job(False)
 
 
+def train_strength_models_from_plain_csv(spark: SparkSession, csv_path: str,
+                                         model_root: str | None = None,
+                                         params: dict | None = None) -> DataFrame:
+    """Train and save the default strength forest and strength-class forest from a plain CSV
+    file with a header and only the eight features and the strength.
+
+    There is no key, so the rows themselves are split; both models share the split. Returns
+    one row per task with row counts and held-out scores. ``params`` overrides presets of both.
+    """
+    table = read_csv(spark, csv_path)
+    paths = {task: model_location(spark, MODEL_PATHS[(task, "rf")], model_root)
+             for task in ("regression", "classification")}
+    regression = train_regressor(table, "rf", paths["regression"], key=None, params=params)
+    classes = train_band_classifier(table, "rf", paths["classification"], key=None, params=params)
+    counts, scores = regression.summary.first(), classes.summary.first()
+    rows = [(counts.input_rows, counts.clean_rows, counts.train_rows, counts.test_rows)] * 2
+    return spark.createDataFrame(
+        [("regression", *rows[0], counts.rmse, counts.r2, None, None),
+         ("classification", *rows[1], None, None, scores.accuracy, scores.weighted_f1)],
+        "task string, input_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint, "
+        "rmse double, r2 double, accuracy double, weighted_f1 double")
+
+
 # ------------------------------------------------------- from raw CSV exports
 
 def _csv_prepared(spark: SparkSession, tables_dir: str, quarantine_path: str | None):

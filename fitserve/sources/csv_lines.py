@@ -6,7 +6,8 @@ mark; header names are trimmed and map fields by name, so files may order their
 columns freely. Data lines split on commas outside double quotes, fields are
 trimmed, and a line is valid with exactly the header's fields, each an ASCII
 decimal number (or, when allowed, empty for null). Everything else goes to the
-quarantine with a reason; blank lines are skipped.
+quarantine with a reason, a header that names other columns included; blank lines are
+skipped. The checked lines are written once, and all outputs are read from them.
 
 All of it is column expressions plus one join of the lines with their file's
 header (one row per file), so it scales with the number of lines; the header
@@ -22,8 +23,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An ASCII decimal number with optional sign, fraction and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from fitserve.workspace import staged
+
+# An ASCII decimal number with optional sign, fraction and exponent. ``\z`` is the end of the
+# field, where ``$`` would also match before a final line separator.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A comma with an even number of double quotes after it, i.e. outside quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -45,7 +49,7 @@ class ParsedLines:
 
 def normalise_line(line: Column) -> Column:
     """Drop a final carriage return, then a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), "^﻿", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), "^﻿", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -76,7 +80,7 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str], allow_empty: bool
                .withColumn("_header_ok", (F.size("_names") == len(columns))
                            & (F.array_sort("_names") == expected)))
 
-    data = base.filter((F.col("line_no") > 1) & (F.trim(F.col("_text")) != F.lit("")))
+    data = base.filter(F.trim(F.col("_text")) != F.lit(""))
     joined = data.join(headers, on="file_name", how="left")
 
     fields = split_fields(F.col("_text"))
@@ -87,12 +91,17 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str], allow_empty: bool
               .when(_header_names(F.col("_text")) == F.col("_names"), F.lit(REPEATED_HEADER))
               .when(F.size(fields) != F.lit(len(columns)), F.lit(FIELD_COUNT))
               .when(~F.forall(fields, number), F.lit(BAD_VALUE)))
-    checked = joined.select("file_name", "line_no", "line", "_names",
-                            fields.alias("_fields"), reason.alias("reason"))
+    # A header that is as it should be is no data line.
+    first = F.col("line_no") == 1
+    checked = staged(
+        joined.filter(~first | ~F.col("_header_ok"))
+        .select("file_name", "line_no", "line", "_names", fields.alias("_fields"),
+                F.when(first, F.lit(BAD_HEADER)).otherwise(reason).alias("reason")),
+        "checked_lines")
 
     def value(name: str) -> Column:
         cell = F.element_at(F.col("_fields"), F.array_position(F.col("_names"), F.lit(name)).cast("int"))
-        return F.when(cell != F.lit(""), cell.cast("double")).alias(name)
+        return F.when(cell != F.lit(""), cell.try_cast("double")).alias(name)
 
     rows = (checked.filter(F.col("reason").isNull())
             .select("file_name", "line_no", *[value(c) for c in columns]))

@@ -18,8 +18,9 @@ def test_ingested_rows_match_sql(spark, data_root, folder, scratch_dir):
 def test_every_line_is_used_quarantined_or_blank(spark, sf01):
     parsed = ingest.parse_mix_exports(spark, sf01)
     lines = spark.read.parquet(f"{sf01}/mix_csv_lines.parquet")
-    blank_or_header = lines.filter("line_no = 1 OR trim(regexp_replace(line, '\\r$', '')) = ''").count()
-    assert parsed.rows.count() + parsed.quarantine.count() + blank_or_header == lines.count()
+    blank = lines.filter("trim(regexp_replace(line, '\\r$', '')) = ''").count()
+    headers = lines.filter("line_no = 1").count() - parsed.quarantine.filter("line_no = 1").count()
+    assert parsed.rows.count() + parsed.quarantine.count() + blank + headers == lines.count()
     per_file = parsed.per_file.selectExpr("sum(valid_lines) AS v", "sum(quarantined_lines) AS q").first()
     assert per_file.v == parsed.rows.count() and per_file.q == parsed.quarantine.count()
 
@@ -37,6 +38,9 @@ def test_edge_lines(spark):
         ("a.csv", 7, "   "),
         ("a.csv", 8, header),
         ("a.csv", 9, "28,40,５４０,0,0,162,2.5,1040,676"),
+        ("a.csv", 10, "28,40,540,0,0,162,2.5,1040,676\u2028"),
+        ("a.csv", 11, "28,40,540,0,0,162,2.5,1040,676\x85"),
+        ("a.csv", 12, "28,40,540,0,0,162,2.5,1040,676\r\r"),
         ("b.csv", 1, "Cement,Water"),
         ("b.csv", 2, "1,2"),
     ]
@@ -49,6 +53,8 @@ def test_edge_lines(spark):
     reasons = {(r.file_name, r.line_no): r.reason for r in parsed.quarantine.collect()}
     assert reasons == {("a.csv", 4): "bad_value", ("a.csv", 5): "bad_value",
                        ("a.csv", 6): "field_count", ("a.csv", 8): "repeated_header",
-                       ("a.csv", 9): "bad_value", ("b.csv", 2): "bad_header"}
+                       ("a.csv", 9): "bad_value", ("a.csv", 10): "bad_value",
+                       ("a.csv", 11): "bad_value", ("a.csv", 12): "bad_value",
+                       ("b.csv", 1): "bad_header", ("b.csv", 2): "bad_header"}
     strict = parse_csv_lines(df, MEASURES, allow_empty=False)
     assert {r.line_no for r in strict.rows.collect()} == {2}

@@ -95,8 +95,8 @@ def test_boosted_trees_fit(mix_tests):
     assert result.summary.first().r2 > 0.7
 
 
-def test_news_regressor_split_and_log_space(spark, sf01, scratch_dir):
-    news = spark.read.parquet(f"{sf01}/news_articles.parquet")
+def test_news_regressor_split_and_log_space(spark, data_root, scratch_dir):
+    news = spark.read.parquet(f"{data_root}/sf0.1/news_articles.parquet")
     result = training.train_news_regressor(news, f"{scratch_dir}/news", params=SMALL_FOREST)
     s = result.summary.first()
     assert s.rows == news.count() and s.train_rows + s.test_rows == s.rows
