@@ -12,9 +12,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
@@ -32,53 +32,168 @@ _PARTS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _LITERAL_MARK = "\ud800"
 
 
+# Words up to this length are segmented many at a time, longer ones each along their own agenda.
+_SHORT = 32
+# About so many characters of text are cut into words at once.
+_GROUP_CHARS = 2_000_000
+_64_BITS = 2 ** 64 - 1
+
+
 class MergeDropout:
     """Encodes with a SentencePiece BPE model that falls back to bytes.
 
     ``dropout`` is the chance to skip a candidate merge; 0 gives the model's own ids. Each word
     takes one of ``variants`` segmentations, chosen by a hash of the text's key and the word's
-    place. Segmentations are remembered, at most ``max_words`` of them.
+    place. Segmentations are remembered, at most about ``max_words`` of them.
     """
 
     def __init__(self, model_file: str, dropout: float, seed: int, variants: int = 8,
                  max_words: int = 500_000):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = self.model.get_piece_size()
-        ordinary = [number for number in range(size) if not (
+        self._ids = {self.model.id_to_piece(number): number for number in range(size) if not (
             self.model.is_control(number) or self.model.is_unknown(number)
-            or self.model.is_byte(number))]
-        self._ids = {self.model.id_to_piece(number): number for number in ordinary}
-        self._scores = {piece: self.model.get_score(number) for piece, number in self._ids.items()}
+            or self.model.is_byte(number))}
+        # By id; the last one stands for no piece (-1).
+        self._scores = np.array([*map(self.model.get_score, range(size)), -np.inf], np.float32)
         self._bytes = [self.model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
+        # A character's piece; -1 if it is none but occurs in some; else below -1, as it never merges.
+        self._characters = -2 - np.arange(0x110000)
+        self._characters[[ord(character) for character in set("".join(self._ids))]] = -1
+        pairs = {}
+        for piece, number in self._ids.items():
+            if len(piece) == 1:
+                self._characters[ord(piece)] = number
+            for cut in range(1, len(piece)):
+                left, right = self._ids.get(piece[:cut]), self._ids.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * len(self._scores) + right] = number
+        # Pairs of pieces that can merge, in order, and what they give.
+        self._pairs = np.array(sorted(pairs) + [len(self._scores) ** 2])
+        self._merged = np.array([pairs[pair] for pair in sorted(pairs)] + [-1])
         self._limit = int(dropout * 2 ** 32)
+        self._keys = [xxhash.xxh64_intdigest(str(variant), seed) for variant in range(variants)]
         self._seed, self._variants, self._max_words = seed, variants, max_words
         self._known: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
     def encode(self, key: int | None, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of ``text``."""
-        if not text:
-            return b""
-        marked = _SPACE + text.replace(_SPACE, _LITERAL_MARK).replace(" ", _SPACE)
-        parts = _PARTS.findall(marked)
+        return self.encode_all([key], [text])[0]
+
+    def encode_all(self, keys: list[int | None], texts: list[str | None]) -> list[bytes | None]:
+        """The ids of every text, None for None."""
+        found, start, chars = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text or "")
+            if chars >= _GROUP_CHARS or end == len(texts):
+                found += self._encode_group(keys[start:end], texts[start:end])
+                start, chars = end, 0
+        return found
+
+    def _encode_group(self, keys: list[int | None], texts: list[str | None]) -> list[bytes | None]:
         if sum(map(len, self._known)) > self._max_words:
             for known in self._known:
                 known.clear()
-        # Neighbouring words take different variants; the key decides where the text begins.
-        first = xxhash.xxh32_intdigest(str(key), self._seed)
-        found: list[bytes] = [b""] * len(parts)
-        for offset in range(min(self._variants, len(parts))):
-            variant = (first + offset) % self._variants
-            known, own = self._known[variant], parts[offset::self._variants]
-            for part in set(own):
-                if part not in known:
-                    known[part] = array("I", self._segment(part, variant)).tobytes()
-            found[offset::self._variants] = map(known.__getitem__, own)
-        return b"".join(found)
-
-    def _skipped(self, variant: int, merged: str, place: int) -> bool:
-        return xxhash.xxh32_intdigest(f"{variant} {place} {merged}", self._seed) < self._limit
-
-    def _segment(self, word: str, variant: int) -> list[int]:
+        missing: list[set[str]] = [set() for _ in self._known]
+        cut = []
+        for key, text in zip(keys, texts):
+            marked = _SPACE + text.replace(_SPACE, _LITERAL_MARK).replace(" ", _SPACE) if text else ""
+            parts = _PARTS.findall(marked)
+            # Neighbouring words take different variants; the key decides where the text begins.
+            first = xxhash.xxh32_intdigest(str(key), self._seed)
+            cut.append((first, parts))
+            for offset in range(min(self._variants, len(parts))):
+                missing[(first + offset) % self._variants].update(parts[offset::self._variants])
+        for variant, words in enumerate(missing):
+            self._learn(variant, list(words - self._known[variant].keys()))
+        encoded: list[bytes | None] = []
+        for text, (first, parts) in zip(texts, cut):
+            found = [b""] * len(parts)
+            for offset in range(min(self._variants, len(parts))):
+                known = self._known[(first + offset) % self._variants]
+                found[offset::self._variants] = map(known.__getitem__, parts[offset::self._variants])
+            encoded.append(None if text is None else b"".join(found))
+        return encoded
+
+    def _learn(self, variant: int, words: list[str]) -> None:
+        """Segment ``words`` and remember the result."""
+        known, short = self._known[variant], []
+        for word in words:
+            if len(word) <= _SHORT:
+                short.append(word)
+            else:
+                known[word] = self._segment(word, variant)
+        short.sort(key=len)
+        for start in range(0, len(short), 4096):
+            self._segment_together(short[start:start + 4096], variant)
+
+    def _skipped(self, variant, merged, place):
+        """Whether a candidate is passed over. Takes numbers or unsigned 64-bit arrays."""
+        value = (merged << 32 | place) ^ self._keys[variant]
+        for _ in range(2):
+            value = (value ^ value >> 33) * 0xFF51AFD7ED558CCD & _64_BITS
+        return value >> 32 < self._limit
+
+    def _segment_together(self, words: list[str], variant: int) -> None:
+        """Work off the agendas of many words at once, a candidate of each word at a time.
+
+        Every row holds a word's symbols. The last column stands for what lies beyond either
+        end, so the place before the first symbol (-1) is that column as well.
+        """
+        sizes = np.fromiter(map(len, words), int, len(words))
+        width = int(sizes[-1])
+        symbols = np.full((len(words), width + 1), -1)
+        inside = np.arange(width + 1) < sizes[:, None]
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
+        symbols[inside] = self._characters[codes]
+        whole = (symbols != -1).sum(axis=1) == sizes
+        for place in np.flatnonzero(~whole):
+            self._known[variant][words[place]] = self._segment(words[place], variant)
+        words = [words[place] for place in np.flatnonzero(whole)]
+        symbols = symbols[whole]
+        before = np.tile(np.arange(-1, width), (len(words), 1))
+        after = before + 2
+        merged = np.full(symbols.shape, -1)
+        merged[:, :-1] = self._merge(symbols[:, :-1], symbols[:, 1:])
+        scores = self._scores[merged]
+        rows = np.arange(len(words))
+        while len(rows):
+            left = (scores if len(rows) == len(scores) else scores[rows]).argmax(axis=1)
+            open_ = scores[rows, left] > -np.inf
+            rows, left = rows[open_], left[open_]
+            result = merged[rows, left]
+            scores[rows, left] = -np.inf
+            kept = ~self._skipped(variant, result.astype(np.uint64), left.astype(np.uint64))
+            row, left, result = rows[kept], left[kept], result[kept]
+            right = after[row, left]
+            beyond, ahead = after[row, right], before[row, left]
+            symbols[row, left], symbols[row, right] = result, -1
+            scores[row, right] = -np.inf
+            after[row, left], before[row, beyond] = beyond, left
+            row, place = np.tile(row, 2), np.concatenate([left, ahead])
+            number = self._merge(np.concatenate([result, symbols[rows[kept], ahead]]),
+                                 np.concatenate([symbols[rows[kept], beyond], result]))
+            merged[row, place] = number
+            scores[row, place] = self._scores[number]
+        present = symbols != -1
+        ids = symbols[present].astype("<u4").tobytes()
+        ends = (4 * present.sum(axis=1).cumsum()).tolist()
+        known = self._known[variant]
+        known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        for place in np.flatnonzero((symbols < -1).any(axis=1)):
+            # Characters outside the vocabulary become bytes.
+            found = []
+            for number in symbols[place][present[place]].tolist():
+                found += [number] if number >= 0 else self._as_bytes(chr(-2 - number))
+            known[words[place]] = np.array(found, "<u4").tobytes()
+
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of pieces gives, -1 for none."""
+        pairs = np.where((left >= 0) & (right >= 0), left * len(self._scores) + right, -1)
+        places = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[places] == pairs, self._merged[places], -1)
+
+    def _segment(self, word: str, variant: int) -> bytes:
         """Merge the word's characters along an agenda of candidates, best score first and
         leftmost among equals, passing over those that are skipped."""
         symbols: list[str | None] = list(word)
@@ -88,8 +203,8 @@ class MergeDropout:
         def propose(left: int) -> None:
             if left >= 0 and after[left] < len(word):
                 merged = symbols[left] + symbols[after[left]]
-                if merged in self._scores:
-                    heapq.heappush(agenda, (-self._scores[merged], left, merged))
+                if merged in self._ids:
+                    heapq.heappush(agenda, (-float(self._scores[self._ids[merged]]), left, merged))
 
         for place in range(len(word)):
             propose(place)
@@ -98,7 +213,7 @@ class MergeDropout:
             right = after[left]
             if (symbols[left] is None or right >= len(word)
                     or symbols[left] + symbols[right] != merged
-                    or self._skipped(variant, merged, left)):
+                    or self._skipped(variant, self._ids[merged], left)):
                 continue
             symbols[left], symbols[right] = merged, None
             after[left] = after[right]
@@ -111,9 +226,11 @@ class MergeDropout:
             if symbol in self._ids:
                 ids.append(self._ids[symbol])
             elif symbol is not None:
-                text = symbol.replace(_LITERAL_MARK, _SPACE)
-                ids += [self._bytes[value] for value in text.encode()]
-        return ids
+                ids += self._as_bytes(symbol)
+        return np.array(ids, "<u4").tobytes()
+
+    def _as_bytes(self, character: str) -> list[int]:
+        return [self._bytes[value] for value in character.replace(_LITERAL_MARK, _SPACE).encode()]
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)
@@ -131,8 +248,7 @@ def encode_texts(table: DataFrame, model_file: str, dropout: float = 0.1,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = MergeDropout(model_file, dropout, seed)
         for batch in batches:
-            ids = [None if text.as_py() is None else encoder.encode(key.as_py(), text.as_py())
-                   for key, text in zip(batch["doc_id"], batch["text"])]
+            ids = encoder.encode_all(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
             yield pa.record_batch({"doc_id": batch["doc_id"],
                                    "token_ids": pa.array(ids, pa.binary())})
 

@@ -31,6 +31,18 @@ def test_every_segmentation_decodes_to_the_text(dropout):
         assert encoder.decode(ids(encoder.encode(key, text))) == text
 
 
+@pytest.mark.parametrize("dropout", [0, 0.1, 0.5])
+def test_words_segmented_together_equal_single_agendas(dropout):
+    encoder = MergeDropout(MODEL, dropout, seed=7)
+    words = sorted({f"▁{word}" for text in TEXTS for word in text.split(" ")}
+                   | {"▁" * 9, "aaaaaaaaaaaa", "▁understandably", "▁00000000"}, key=len)
+    short = [word for word in words if len(word) <= 32]
+    for variant in range(3):
+        encoder._segment_together(short, variant)
+        for word in short:
+            assert encoder._known[variant][word] == encoder._segment(word, variant), word
+
+
 def test_seed_and_key_vary_the_segmentation():
     text = "international understanding of complicated segmentations " * 5
     found = {MergeDropout(MODEL, 0.3, seed).encode(key, text) for seed in (1, 2) for key in range(9)}
