@@ -226,21 +226,37 @@ def fit_field(pages: list[list[Block]], labels: list[list[int]], rounds: int = 3
 
 def _expectations(own: np.ndarray, steps: np.ndarray,
                   present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each block's chance of label 1, and the expected number of each pair of labels."""
-    width = own.shape[1]
-    forward, backward = own.copy(), np.zeros_like(own)
-    for place in range(1, width):
-        forward[:, place] += np.logaddexp.reduce(forward[:, place - 1, :, None] + steps, axis=1)
-    for place in range(width - 2, -1, -1):
-        ahead = np.logaddexp.reduce(
-            steps + (own[:, place + 1] + backward[:, place + 1])[:, None, :], axis=2)
-        backward[:, place] = np.where(present[:, place + 1, None], ahead, 0.0)
-    both = forward + backward
-    total = np.logaddexp.reduce(both, axis=2)
-    marginal = np.exp(both[:, :, 1] - total)
-    joint = np.exp(forward[:, :-1, :, None] + steps
-                   + (own[:, 1:] + backward[:, 1:])[:, :, None, :] - total[:, 1:, None, None])
-    return marginal, (joint * present[:, 1:, None, None]).sum(axis=(0, 1))
+    """Each block's chance of label 1, and the expected number of each pair of labels.
+
+    The recursions run on shares that add up to 1 at every place, so nothing can overflow.
+    """
+    # By label, place and page: every step works on all pages, which lie side by side.
+    own, there = np.ascontiguousarray(own.T), np.ascontiguousarray(present.T)
+    local = np.exp(own - own.max(axis=0))
+    moves = np.exp(steps - steps.max())
+    forward, backward = local.copy(), np.ones_like(local)
+    for place in range(len(there)):
+        zero, one = forward[:, place]
+        if place:
+            last0, last1 = forward[:, place - 1]
+            zero *= last0 * moves[0, 0] + last1 * moves[1, 0]
+            one *= last0 * moves[0, 1] + last1 * moves[1, 1]
+        total = zero + one
+        zero /= total
+        one /= total
+    for place in range(len(there) - 2, -1, -1):
+        next0, next1 = local[:, place + 1] * backward[:, place + 1]
+        zero = next0 * moves[0, 0] + next1 * moves[0, 1]
+        one = next0 * moves[1, 0] + next1 * moves[1, 1]
+        total = zero + one
+        backward[0, place] = np.where(there[place + 1], zero / total, 1.0)
+        backward[1, place] = np.where(there[place + 1], one / total, 1.0)
+    both = forward * backward
+    marginal = (both[1] / (both[0] + both[1])).T
+    first, second = forward[:, :-1], (local * backward)[:, 1:]
+    joint = [[first[one] * moves[one, other] * second[other] for other in (0, 1)] for one in (0, 1)]
+    share = there[1:] / sum(joint[0] + joint[1])
+    return marginal, np.array([[(pair * share).sum() for pair in row] for row in joint])
 
 
 def fit(labelled: DataFrame, most: int = 2000) -> BlockField:
