@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +19,11 @@ def _norm(v):
     return v
 
 
+def _micros(time):
+    return None if time is None else (time.replace(tzinfo=UTC) - datetime(1970, 1, 1, tzinfo=UTC)
+                                      ) // timedelta(microseconds=1)
+
+
 def _records(path):
     return pq.read_table(f"{path}/request_log.parquet").to_pylist()
 
@@ -96,10 +102,13 @@ def test_requests_per_model_matches_brute_force(spark, data_root, folder):
         if rid is not None:
             g[1].add(rid)
         ts = rec["timestamp"]
-        g[2] = ts if g[2] is None or ts < g[2] else g[2]
-        g[3] = ts if g[3] is None or ts > g[3] else g[3]
-    got = {r.model: (r.records, r.distinct_ids) for r in jobs.requests_per_model(spark, path).collect()}
-    assert got == {m: (g[0], len(g[1])) for m, g in groups.items()}
+        if ts is not None:
+            g[2] = ts if g[2] is None or ts < g[2] else g[2]
+            g[3] = ts if g[3] is None or ts > g[3] else g[3]
+    got = {r[0]: tuple(r[1:]) for r in jobs.requests_per_model(spark, path).selectExpr(
+        "model", "records", "distinct_ids", "unix_micros(CAST(first_ts AS TIMESTAMP))",
+        "unix_micros(CAST(last_ts AS TIMESTAMP))").collect()}
+    assert got == {m: (g[0], len(g[1]), _micros(g[2]), _micros(g[3])) for m, g in groups.items()}
 
 
 def test_edge_cases_of_the_lenient_reader(spark):
