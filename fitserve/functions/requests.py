@@ -73,18 +73,32 @@ def is_one_object(raw: Column, text: Column) -> Column:
             .otherwise(shape.isNotNull() & shape.getField(_CORRUPT).isNull()))
 
 
-def request_fields(raw: Column, text: Column) -> list[Column]:
-    """request_id, model, payload (all null unless the text is one object) and ``parsed``."""
-    ok = is_one_object(raw, text)
-    return [F.when(ok, raw.getField("request_id")).alias("request_id"),
-            F.when(ok, raw.getField("model")).alias("model"),
-            F.when(ok, raw.getField("payload")).alias("payload"),
-            ok.alias("parsed")]
+def last_texts(raw: Column, text: Column, features: Sequence[str]) -> Column:
+    """The last value of every feature as text, only for records that Spark's reader marks.
+
+    When a feature is repeated and its last value is no number, the reader marks the record but
+    keeps the number before it. These texts tell such features apart.
+    """
+    payload = T.StructType([T.StructField(f, T.StringType(), True) for f in features])
+    again = F.from_json(text, T.StructType([T.StructField("payload", payload, True)]), JSON_OPTIONS)
+    return F.when(raw.getField(_CORRUPT).isNotNull(), again.getField("payload"))
+
+
+def feature_value(raw: Column, texts: Column, feature: str) -> Column:
+    """A feature of a parsed record, null if its last value is no number (see last_texts)."""
+    last = texts.getField(feature)
+    return F.when(raw.getField(_CORRUPT).isNull() | last.try_cast("double").isNotNull(),
+                  raw.getField("payload").getField(feature))
 
 
 def parse_request(text: Column, features: Sequence[str]) -> Column:
     """Struct ``<request_id, model, payload<features>, parsed>`` for a JSON text column."""
-    return F.struct(*request_fields(parse_request_raw(text, features), text))
+    raw = parse_request_raw(text, features)
+    ok, texts = is_one_object(raw, text), last_texts(raw, text, features)
+    payload = F.struct(*[feature_value(raw, texts, f).alias(f) for f in features])
+    return F.struct(F.when(ok, raw.getField("request_id")).alias("request_id"),
+                    F.when(ok, raw.getField("model")).alias("model"),
+                    F.when(ok, payload).alias("payload"), ok.alias("parsed"))
 
 
 def record_key(key: Column) -> Column:

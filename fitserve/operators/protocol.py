@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from fitserve.functions.requests import (
     encode_request,
+    feature_value,
     is_one_object,
+    last_texts,
     parse_request_raw,
     record_key,
 )
@@ -61,14 +63,16 @@ def decode_requests(records: DataFrame, features: Sequence[str],
     )
     checked = raw.select(
         *meta, "record_key", "_raw",
-        F.inline(F.array(F.struct(is_one_object(F.col("_raw"), text).alias("parsed")))),
+        F.inline(F.array(F.struct(is_one_object(F.col("_raw"), text).alias("parsed"),
+                                  last_texts(F.col("_raw"), text, features).alias("_texts")))),
     )
     ok = F.col("parsed")
     return checked.select(
         *meta, "record_key",
         F.when(ok, F.col("_raw.request_id")).alias("request_id"),
         F.when(ok, F.col("_raw.model")).alias("model"),
-        *[F.when(ok, F.col("_raw.payload").getField(f)).alias(f) for f in features],
+        *[F.when(ok, feature_value(F.col("_raw"), F.col("_texts"), f)).alias(f)
+          for f in features],
         "parsed",
     )
 

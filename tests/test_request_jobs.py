@@ -119,6 +119,9 @@ def test_edge_cases_of_the_lenient_reader(spark):
         "{'request_id':'a','model':'m','payload':{'Cement':1.5}}": (True, "a", 1.5),
         '{"request_id":"a","model":"m","payload":{"Cement":1.5}} trailing': (True, "a", 1.5),
         '{"request_id":"a","payload":{"Cement":1,"Cement":2}}': (True, "a", 2.0),
+        '{"request_id":"a","payload":{"Cement":1,"Cement":"x"}}': (True, "a", None),
+        '{"request_id":"a","payload":{"Cement":"x","Cement":1}}': (True, "a", 1.0),
+        '{"request_id":"a","payload":{"Cement":1,"Water":"x"}}': (True, "a", 1.0),
         '{"request_id":"a","payload":{"Cement":"NaN"}}': (True, "a", "NaN"),
         '{"request_id":"a","payload":{"Cement":"-Infinity"}}': (True, "a", -math.inf),
         '{"request_id":"a","payload":{"Cement":1e999}}': (True, "a", math.inf),
