@@ -30,6 +30,7 @@ from fitserve.sources.tables import (
     MIX_TESTS,
     MODEL_REGISTRY,
     NEWS_ARTICLES,
+    REPLY_LOG,
     REQUEST_LOG,
     read_spread,
     read_table,
@@ -48,6 +49,13 @@ def decode_request_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "parsed")
 
 
+def decode_response_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reply record as a typed row, for clients that match replies to their requests:
+    partition, offset, timestamp, record_key, request_id, model, prediction (text), probability
+    and status. Nothing is dropped or deduplicated."""
+    return protocol.decode_replies(read_table(spark, tables_dir, REPLY_LOG))
+
+
 def _audited(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = _serving(spark, tables_dir)
     records = read_spread(spark, tables_dir, REQUEST_LOG)

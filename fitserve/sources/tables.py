@@ -11,6 +11,7 @@ MIX_TESTS = "mix_tests"
 MIX_CSV_LINES = "mix_csv_lines"
 NEWS_ARTICLES = "news_articles"
 REQUEST_LOG = "request_log"
+REPLY_LOG = "reply_log"
 MODEL_REGISTRY = "model_registry"
 
 

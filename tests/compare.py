@@ -6,7 +6,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("mix_tests", "mix_csv_lines", "news_articles", "request_log", "model_registry")
+TABLES = ("mix_tests", "mix_csv_lines", "news_articles", "request_log", "reply_log",
+          "model_registry")
 
 
 def duck(tables_dir: str):
