@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitserve.schema import MIX_TARGET
+from fitserve.functions.dates import utc_day
+from fitserve.operators.prepare import is_finite
+from fitserve.schema import MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
 
 
@@ -18,7 +20,7 @@ def strength_by_month(tests: DataFrame) -> DataFrame:
     """
     strength = F.col(MIX_TARGET)
     counted = tests.where(strength.isNotNull() & ~F.isnan(strength) & F.col("tested_at").isNotNull())
-    months = (counted.groupBy("lab_code", F.trunc("tested_at", "month").alias("month"))
+    months = (counted.groupBy("lab_code", F.trunc(utc_day("tested_at"), "month").alias("month"))
               .agg(F.count("*").alias("rows"), F.sum(strength).alias("total")))
     labs = months.groupBy(F.col("lab_code").alias("lab")).agg(
         (F.sum("total") / F.sum("rows")).alias("lab_mean_strength"))
@@ -30,3 +32,31 @@ def strength_by_month(tests: DataFrame) -> DataFrame:
 def lab_strength_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`strength_by_month` of the whole ``mix_tests`` table."""
     return strength_by_month(read_table(spark, tables_dir, MIX_TESTS))
+
+
+def compare_replicates(tests: DataFrame) -> DataFrame:
+    """Neighbouring specimens of the same mix and how far their strengths differ.
+
+    Specimens with equal features are ordered by test time (unknown times last), then by id, and
+    each is compared with the next, so copies of a mix give one row fewer than there are of them.
+    Rows with one id are one specimen; those with a missing or infinite measure do not count.
+    """
+    measures = [*MIX_FEATURES, MIX_TARGET]
+    specimens = (tests.select(MIX_KEY, "lab_code", "tested_at",
+                              *[F.col(name).cast("double").alias(name) for name in measures])
+                 .where(is_finite(measures)).dropDuplicates([MIX_KEY]))
+    order = Window.partitionBy(*MIX_FEATURES).orderBy(F.asc_nulls_last("tested_at"), MIX_KEY)
+    pairs = specimens.select(
+        F.col(MIX_KEY).alias("first_id"), F.lead(MIX_KEY).over(order).alias("second_id"),
+        F.col("lab_code").alias("first_lab"), F.lead("lab_code").over(order).alias("second_lab"),
+        F.col(MIX_TARGET).alias("first_strength"),
+        F.lead(MIX_TARGET).over(order).alias("second_strength")).where("second_id is not null")
+    difference = F.abs(F.col("first_strength") - F.col("second_strength"))
+    mean = F.abs(F.col("first_strength") + F.col("second_strength")) / 2
+    return pairs.select("*", difference.alias("difference"),
+                        F.try_divide(difference, mean).alias("relative_difference"))
+
+
+def replicate_specimen_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`compare_replicates` of the whole ``mix_tests`` table."""
+    return compare_replicates(read_table(spark, tables_dir, MIX_TESTS))
