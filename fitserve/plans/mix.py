@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from fitserve import workspace
 from fitserve.functions.bands import band
 from fitserve.functions.split import TEST, TRAIN, row_side, side
-from fitserve.operators import metrics
+from fitserve.operators import metrics, models
 from fitserve.operators.prepare import clean
 from fitserve.schema import MIX_CLASS, MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
@@ -225,12 +225,22 @@ def _job(fn):
 
 run_cleaning_report = _job(cleaning_report)
 run_class_distribution = _job(class_distribution)
-run_label_dictionary = _job(label_dictionary)
 run_decode_label_indexes = _job(decode_label_indexes)
 run_random_split_sizes = _job(random_split_sizes)
 run_assemble_features = _job(assemble_features)
 
 
+def run_label_dictionary(spark: SparkSession, tables_dir: str,
+                         model_path: str | None = None) -> DataFrame:
+    """:func:`label_dictionary` of all mix tests. The fitted label indexer that holds it is saved
+    at ``model_path`` (default: under the shared folder)."""
+    tests = mix_tests(spark, tables_dir)
+    classes = clean_mix(tests, keep=()).select(band(MIX_TARGET).alias(MIX_CLASS))
+    models.save_model(models.index_labels(classes, MIX_CLASS),
+                      model_path or workspace.work_path(spark, "models", "strength_class_indexer"))
+    return label_dictionary(tests)
+
+
 def run_label_mix_tests(spark: SparkSession, tables_dir: str,
                         output_path: str | None = None) -> DataFrame:
     """Build the prepared training table of clean mix tests with their strength class and

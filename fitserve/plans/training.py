@@ -83,7 +83,7 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
 TRAINING_PARTITIONS = 8
 
 
-def _persisted(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def persisted(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """The prepared table in ``partitions`` parts that depend on its rows alone, kept while the
     learner makes its passes (memory first, then local disk; lost blocks are recomputed).
 
@@ -102,8 +102,8 @@ def _write_report(report: DataFrame, model_path: str | None, name: str) -> None:
 
 # ------------------------------------------------------------ concrete strength
 
-def _prepare_mix(df: DataFrame, features: Sequence[str], target: str, key: str | None,
-                 lenient: bool) -> tuple[DataFrame, dict]:
+def prepare_mix(df: DataFrame, features: Sequence[str] = MIX_FEATURES, target: str = MIX_TARGET,
+                key: str | None = MIX_KEY, lenient: bool = False) -> tuple[DataFrame, dict]:
     """Clean rows with their side, and the row counts (one pass over the raw table).
 
     Without a key, the side is drawn by the whole row.
@@ -145,8 +145,8 @@ def train_regressor(df: DataFrame, algorithm: str = "rf", model_path: str | None
     """
     spark = df.sparkSession
     workspace.shared_dir(spark)  # boosting checkpoints its state there
-    prepared, counts = _prepare_mix(df, features, target, key, lenient)
-    prepared = _persisted(prepared)
+    prepared, counts = prepare_mix(df, features, target, key, lenient)
+    prepared = persisted(prepared)
     shown = [*([key] if key else []), target, "prediction"]
     try:
         model, scored = fit_regressor(prepared, features, target, algorithm, params)
@@ -190,8 +190,8 @@ def compare_regressors(df: DataFrame, algorithms: Sequence[str] = ("lr", "rf", "
             raise ValueError(f"unknown regression algorithm: {a!r}")
     spark = df.sparkSession
     workspace.shared_dir(spark)
-    prepared, counts = _prepare_mix(df, MIX_FEATURES, MIX_TARGET, MIX_KEY, False)
-    prepared = _persisted(prepared)
+    prepared, counts = prepare_mix(df, MIX_FEATURES, MIX_TARGET, MIX_KEY, False)
+    prepared = persisted(prepared)
     rows = []
     try:
         for a in algorithms:
@@ -227,8 +227,8 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
                           params: dict | None = None, lenient: bool = False) -> TrainingResult:
     """Band strength into classes, train a classifier on an 80/20 split, evaluate and save.
 
-    The split is by ``key``, or by the whole row for tables without one. The summary, the class
-    distribution and a preview of 15 scored test rows with their probabilities are written to
+    The split is by ``key``, or by the whole row for tables without one. The summary, the label
+    dictionary, the class distribution and a preview of 15 scored test rows with their probabilities are written to
     ``<model_path>_reports``.
 
     Summary: clean_rows, train_rows, test_rows, num_labels, accuracy, weighted_f1,
@@ -236,8 +236,8 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
     """
     spark = df.sparkSession
     workspace.shared_dir(spark)
-    prepared, counts = _prepare_mix(df, features, MIX_TARGET, key, lenient)
-    prepared = _persisted(prepared.withColumn(MIX_CLASS, band(MIX_TARGET)))
+    prepared, counts = prepare_mix(df, features, MIX_TARGET, key, lenient)
+    prepared = persisted(prepared.withColumn(MIX_CLASS, band(MIX_TARGET)))
     shown = [*([key] if key else []), MIX_TARGET, MIX_CLASS, models.PREDICTED_CLASS_COL,
              "probability"]
     try:
@@ -245,6 +245,8 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
         _write_report(distribution, model_path, "class_distribution")
         distribution = distribution.collect()
         model, scored, labels = fit_band_classifier(prepared, features, algorithm, params)
+        _write_report(spark.createDataFrame(list(enumerate(labels)), f"label_index int, {MIX_CLASS} string"),
+                      model_path, "labels")
         m = metrics.classification_metrics(
             metrics.confusion_counts(scored, MIX_CLASS, models.PREDICTED_CLASS_COL)).first()
         _write_report(preview(scored.withColumn("probability", vector_to_array("probability")),
@@ -301,7 +303,7 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
     if expected:
         require_columns(strip_names(df), [*expected, NEWS_TARGET])
     prepared, features = prepare_news(df)
-    prepared = _persisted(prepared.withColumn("side", row_side(prepared.columns, seed=seed)))
+    prepared = persisted(prepared.withColumn("side", row_side(prepared.columns, seed=seed)))
     try:
         train = prepared.filter(F.col("side") == TRAIN)
         test = prepared.filter(F.col("side") == TEST)
@@ -434,7 +436,7 @@ def _csv_prepared(spark: SparkSession, tables_dir: str, quarantine_path: str | N
     parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).count()
     prepared = parsed.rows.withColumn("side", side("file_name", "line_no"))
-    return _persisted(prepared), quarantined
+    return persisted(prepared), quarantined
 
 
 def _side_counts(prepared: DataFrame) -> dict:
