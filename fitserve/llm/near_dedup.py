@@ -2,9 +2,13 @@
 
 A document is the set of its word shingles. In each of several independent trees a node of
 documents branches by their smallest shingle under a random order that belongs to the level:
-two documents stay together with a probability equal to their Jaccard similarity. Branching
-goes on until a node is small; its documents are then compared with each other on their full
-sets. The number of trees sets the recall.
+two documents stay together with a probability equal to their Jaccard similarity. The number of
+trees sets the chance that two similar documents meet after the first few levels, and every node
+found there is compared whole on the full sets.
+
+A large node is compared in two steps. Branching first goes on until its parts are small, which
+links most of its similar documents at little cost. What these links leave apart is then compared
+in blocks, every pair of blocks by its own task, so no pair is lost to the further branching.
 
 Documents with equal sets are one document to the trees, so groups of copies cost nothing.
 Nodes found again in other trees are compared once. A node passes on links that connect its
@@ -97,8 +101,11 @@ def _profiles(documents: DataFrame, words: int, trees: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_id binary, paths binary")
 
 
-def _nodes(sets: DataFrame, trees: int, most: int) -> DataFrame:
-    """Which documents (``doc_id``) meet in which small node (``node``) of the trees."""
+def _nodes(sets: DataFrame, trees: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Which documents (``doc_id``) meet in which node (``node``) of the trees.
+
+    Returns the small nodes, parts of large ones included, and the large nodes whole.
+    """
     width = 4 * _LAST_DEPTH
     waiting = sets.select("doc_id", "paths", F.explode(F.sequence(F.lit(0), F.lit(trees - 1)))
                           .alias("tree"))
@@ -115,8 +122,10 @@ def _nodes(sets: DataFrame, trees: int, most: int) -> DataFrame:
         found = met.where(F.col("size") <= most).select("node", "doc_id")
         small = found if small is None else small.unionByName(found)
         waiting = met.where(F.col("size") > most)
+        if depth == _FIRST_DEPTH:
+            large = waiting.select("node", "doc_id")
         if waiting.isEmpty():
-            return small
+            return small, large
         if depth < _LAST_DEPTH:
             waiting = waiting.select("doc_id", "tree", "path")
     # Documents that agree in so many draws are alike: split them, with three of them in
@@ -125,7 +134,7 @@ def _nodes(sets: DataFrame, trees: int, most: int) -> DataFrame:
     split = waiting.withColumn("node", F.xxhash64("node", part))
     members = split.select("node", F.explode(F.array("doc_id", "end0", "end1", "end2"))
                            .alias("doc_id")).distinct()
-    return small.unionByName(members)
+    return small.unionByName(members), large
 
 
 def _without_repeats(nodes: DataFrame) -> DataFrame:
@@ -162,27 +171,108 @@ def connecting_links(ids: list[int], sets: list[np.ndarray], percent: int) -> li
     return links
 
 
-def similar_links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the documents of every node on their full sets."""
+def crossing_links(ids: np.ndarray, groups: np.ndarray, first: np.ndarray, second: np.ndarray,
+                   sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between similar documents of two blocks, given as places in ``ids``.
+
+    Documents of one group are connected already. The links connect all groups that any similar
+    pair across the blocks connects.
+    """
+    groups, links = groups.copy(), []
+    sizes = np.array([len(item) for item in sets])
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes = np.split(codes, sizes.cumsum()[:-1])
+    others = np.concatenate([codes[place] for place in second])
+    starts = sizes[second].cumsum() - sizes[second]
+    own = np.zeros(len(values), dtype=np.uint8)
+    for place in first:
+        if (groups[second] == groups[place]).all():
+            continue
+        own[codes[place]] = 1
+        shared = np.add.reduceat(own[others], starts, dtype=np.int64)
+        own[codes[place]] = 0
+        alike = 100 * shared >= percent * (sizes[place] + sizes[second] - shared)
+        for other in second[alike]:
+            if groups[other] != groups[place]:
+                links.append((int(ids[place]), int(ids[other])))
+                groups[groups == groups[other]] = groups[place]
+    return links
+
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(documents: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The shingles of the documents that ``members`` names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), words).tobytes() for text in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": pa.array(sets, pa.binary())})
 
+    # The members grow with the corpus; a merge join treats them alike at every size.
+    members = members.select("doc_id").distinct().hint("merge")
+    return (documents.join(members, "doc_id", "left_semi")
+            .mapInArrow(run, "doc_id long, hashes binary"))
+
+
+def similar_links(documents: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the documents of every node on their full sets."""
+
     def compare(group: pa.Table) -> pa.Table:
         sets = [np.frombuffer(item.as_py(), dtype=np.uint64) for item in group["hashes"]]
         links = connecting_links(group["doc_id"].to_pylist(), sets, percent)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
 
-    # The members grow with the corpus; a merge join treats them alike at every size.
-    members = nodes.select("doc_id").distinct().hint("merge")
-    sets = (documents.join(members, "doc_id", "left_semi")
-            .mapInArrow(full_sets, "doc_id long, hashes binary"))
+    sets = _full_sets(documents, nodes, words)
     return nodes.join(sets, "doc_id").groupBy("node").applyInArrow(compare, "a long, b long")
 
 
+def _block_pairs(nodes: DataFrame, found: DataFrame, most: int) -> DataFrame:
+    """Deal every large node out to pairs of blocks of about ``most`` documents.
+
+    ``found`` has the components known so far. Nodes within one component need no comparison,
+    nor do two blocks of the same one: a component that fills blocks has its own, the others
+    share theirs. Returns ``pair``, ``block``, ``doc_id`` and ``component``.
+    """
+    members = staged(nodes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                     .withColumn("component", F.coalesce("component", "doc_id")), "large_nodes")
+    counts = members.groupBy("node", "component").agg(F.count("*").alias("size"))
+    fills = F.col("size") >= most
+    nodes = (counts.groupBy("node")
+             .agg(F.count("*").alias("components"), F.sum(F.when(~fills, F.col("size"))).alias("rest"))
+             .where("components > 1").select("node", "rest"))
+    filling = counts.where(fills).select("node", "component", "size")
+    dealt = (members.join(nodes, "node").join(filling, ["node", "component"], "left")
+             .withColumn("owner", F.when(F.col("size").isNotNull(), F.col("component")))
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"),
+                                        F.ceil(F.coalesce("size", "rest") / most)))
+             .withColumn("block", F.xxhash64("owner", "part", F.col("owner").isNull()))
+             .select("node", "block", "owner", "doc_id", "component"))
+    dealt = staged(dealt, "blocks")
+    blocks = staged(dealt.select("node", "block", "owner").distinct(), "block_list")
+    other = blocks.select("node", F.col("block").alias("other"), F.col("owner").alias("other_owner"))
+    pairs = (blocks.join(other, "node").where("block <= other")
+             .where(F.coalesce(F.col("owner") != F.col("other_owner"), F.lit(True)))
+             .select("node", F.xxhash64("node", "block", "other").alias("pair"),
+                     F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
+    return dealt.drop("owner").join(pairs, ["node", "block"]).drop("node")
+
+
+def remaining_links(documents: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Compare the documents of every pair of blocks on their full sets."""
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(item.as_py(), dtype=np.uint64) for item in group["hashes"]]
+        blocks = group["block"].to_numpy()
+        first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+        links = crossing_links(group["doc_id"].to_numpy(), group["component"].to_numpy(),
+                               first, second, sets, percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+
+    sets = _full_sets(documents, pairs, words)
+    return pairs.join(sets, "doc_id").groupBy("pair").applyInArrow(compare, "a long, b long")
+
+
 def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.9995,
                 node_size: int = 64) -> DataFrame:
     """Group documents that a chain of near-duplicates connects.
@@ -201,9 +291,15 @@ def near_groups(documents: DataFrame, words: int = 5, percent: int = 80, recall:
     profiles = staged(_profiles(documents, words, trees), "profiles")
     sets = (profiles.where("n_shingles > 0").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("paths").alias("paths")))
-    nodes = staged(_nodes(sets.where("doc_id is not null"), trees, node_size), "small_nodes")
-    nodes = staged(_without_repeats(nodes), "distinct_nodes")
-    found = components(similar_links(documents, nodes, words, percent))
+    nodes, large = _nodes(sets.where("doc_id is not null"), trees, node_size)
+    nodes = staged(_without_repeats(staged(nodes, "small_nodes")), "distinct_nodes")
+    links = staged(similar_links(documents, nodes, words, percent), "similar_links")
+    found = components(links)
+    if not large.isEmpty():
+        pairs = staged(_block_pairs(_without_repeats(large), found, 4 * node_size), "block_pairs")
+        if not pairs.isEmpty():
+            more = remaining_links(documents, pairs, words, percent)
+            found = components(links.unionByName(more))
     groups = (sets.select("set_id", F.col("doc_id").alias("node")).join(found, "node", "left")
               .select("set_id", F.coalesce("component", "node").alias("component_id")))
     return (profiles.drop("paths").join(groups, "set_id", "left")

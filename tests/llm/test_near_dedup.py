@@ -67,3 +67,16 @@ def test_empty_table_and_null_ids(spark):
 
 def test_more_trees_for_more_recall():
     assert trees_for(0.85, 0.9995) < trees_for(0.8, 0.9995) < trees_for(0.8, 0.99999)
+
+
+@pytest.mark.parametrize("shared", [70])
+def test_pairs_inside_a_large_family_are_found(spark, shared):
+    """Made-up texts that share a template; two of them by two stand out just enough."""
+    own = (100 - shared) // 2
+    texts = {}
+    for number in range(2000):
+        both = [f"pair{number // 2}word{place}" for place in range(7 if number < 100 else 0)]
+        words = [f"own{number}word{place}" for place in range(own - len(both))]
+        texts[number] = " ".join([f"template{place}" for place in range(shared)] + both + words)
+    rows = near_groups(documents(spark, texts), words=1, percent=80).collect()
+    assert {row.doc_id for row in rows if not row.kept} == set(range(1, 100, 2))
