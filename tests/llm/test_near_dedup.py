@@ -69,7 +69,7 @@ def test_more_trees_for_more_recall():
     assert trees_for(0.85, 0.9995) < trees_for(0.8, 0.9995) < trees_for(0.8, 0.99999)
 
 
-@pytest.mark.parametrize("shared", [70])
+@pytest.mark.parametrize("shared", [70, 76])
 def test_pairs_inside_a_large_family_are_found(spark, shared):
     """Made-up texts that share a template; two of them by two stand out just enough."""
     own = (100 - shared) // 2
