@@ -21,12 +21,17 @@ from pyspark.sql import functions as F
 # Elements that stay within a line of text; all others end the block before them.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
-    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+    "q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics annotation annotation-xml maction menclose merror mfenced mfrac mi "
+    "mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover".split())
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
 HIDDEN = frozenset(
-    "canvas iframe math noscript object script select style svg template textarea title".split())
+    "canvas iframe noscript object script select style svg template textarea title".split())
+# Those that hold no elements: without an end tag they go on to the end of the page.
+RAW = frozenset("script style textarea title".split())
 # Elements that a new one of the same group ends, as their end tags may be left out.
 SIBLINGS = {name: group for group in (
     frozenset(["p"]), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["td", "th"]),
@@ -59,6 +64,7 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
+    unended: set[str] = set()
     linked, at = 0, 0
 
     def add(text: str) -> None:
@@ -82,8 +88,14 @@ def blocks(html: str) -> list[Block]:
         at = tag.end()
         opened, closed = (tag[1] or "").lower(), (tag[3] or "").lower()
         if opened in HIDDEN and not tag[2].endswith("/"):
-            end = re.compile(f"</{re.escape(opened)}[^>]*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            end = None if opened in unended else re.compile(
+                f"</{re.escape(opened)}[^>]*>", re.IGNORECASE).search(html, at)
+            if end:
+                at = end.end()
+            elif opened in RAW:
+                at = len(html)
+            else:
+                unended.add(opened)
         elif opened:
             if opened not in INLINE:
                 flush()

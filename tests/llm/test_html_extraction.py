@@ -45,6 +45,17 @@ def test_leaf_blocks_of_broken_markup():
     assert blocks("") == [] == blocks("<p> &nbsp; </p><script>open")
 
 
+@pytest.mark.parametrize("name", ["object", "canvas", "svg", "noscript", "iframe", "template", "select"])
+def test_text_after_an_unclosed_element_stays(name):
+    page = blocks(f"<p>one<{name}>no</{name}> two<{name} id=x><p>three<{name}><p>four")
+    assert [block.text for block in page] == ["one two", "three", "four"]
+
+
+def test_formulas_are_text():
+    page = blocks("<p>Let <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mi>n</mi></msup></math> hold.")
+    assert [block.text for block in page] == ["Let x=2n hold."]
+
+
 def test_viterbi_and_marginals_equal_enumeration():
     rng = np.random.default_rng(3)
     page = blocks("<p>one.</p><h1>two</h1><div>three<a>four</a></div><p>five</p>")
