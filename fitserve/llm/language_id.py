@@ -51,20 +51,47 @@ def _letters() -> np.ndarray:
 class TrigramModel:
     """Letter-trigram likelihoods of the languages it was fitted on, and of none of them.
 
-    The unknown language makes every trigram equally likely, a little more than a language
-    makes one it never showed, so texts in other scripts or of random letters fall to it.
+    ``texts`` has the trigram buckets of each language's texts. The unknown language is likelier
+    than the best known one where a text fits that one far worse than its own texts do, each
+    scored without its part in the counts. Short texts vary more and are given more room, and half
+    of any text may be strange to its language: names, quotations, menus or legal lines.
+    Trigrams found in fewer than ``least_texts`` of a language's texts count as never seen.
     """
 
-    def __init__(self, counts: dict[str, np.ndarray]):
-        self.languages = [*sorted(counts), UNKNOWN]
+    def __init__(self, texts: dict[str, list[np.ndarray]], least_texts: int = 3, room: float = 4.0):
+        self.languages = [*sorted(texts), UNKNOWN]
+        self._room = room
         size = 1 << _BUCKET_BITS
-        used = sum((seen > 0 for seen in counts.values()), np.zeros(size, dtype=bool)).sum()
-        self._table = np.zeros((size, len(self.languages)), dtype=np.float32)
-        for column, language in enumerate(self.languages[:-1]):
-            seen = counts[language]
-            self._table[:, column] = np.log((seen + 0.5) / (seen.sum() + 0.5 * (used + 1)))
-        if counts:
-            self._table[:, -1] = self._table[:, :-1].min(axis=0).max() + 1.0
+        seen, spread = np.zeros((2, len(texts), size), dtype=np.int64)
+        for row, language in enumerate(self.languages[:-1]):
+            for buckets in texts[language]:
+                found, times = np.unique(buckets, return_counts=True)
+                seen[row, found] += times
+                spread[row, found] += 1
+        counts = np.where(spread >= least_texts, seen, 0)
+        unseen = 0.5 * ((counts > 0).any(axis=0).sum() + 1)
+        totals = counts.sum(axis=1)
+        self._table = np.log((counts + 0.5) / (totals[:, None] + unseen)).T.astype(np.float32)
+        # Per language: the usual score of a trigram, its variance between texts and within one,
+        # and the score of one never seen.
+        self._usual = np.zeros((len(texts), 4))
+        self._usual[:, 3] = np.log(0.5 / (totals + unseen))
+        for row, language in enumerate(self.languages[:-1]):
+            scores = []
+            for buckets in texts[language]:
+                if not len(buckets):
+                    continue
+                found, times = np.unique(buckets, return_counts=True)
+                others = np.where(spread[row, found] > least_texts, seen[row, found] - times, 0)
+                total = totals[row] - (counts[row, found] - others).sum()
+                values = np.log((others + 0.5) / (total + unseen))
+                mean = np.average(values, weights=times)
+                scores.append((mean, np.average((values - mean) ** 2, weights=times)))
+            if scores:
+                # Medians, as some texts have a wrong label.
+                means, within = np.array(scores).T
+                between = 1.4826 * np.median(np.abs(means - np.median(means)))
+                self._usual[row, :3] = np.median(means), between ** 2, np.median(within)
 
     def log_likelihoods(self, text: str) -> np.ndarray:
         """How likely each language makes the text, from the sum over its trigrams.
@@ -73,7 +100,14 @@ class TrigramModel:
         root of their number.
         """
         buckets = trigram_buckets(text)
-        return self._table[buckets].sum(axis=0, dtype=float) / math.sqrt(max(1, len(buckets)))
+        if not len(buckets) or len(self.languages) == 1:
+            return np.zeros(len(self.languages))
+        known = self._table[buckets].mean(axis=0, dtype=float)
+        usual, between, within, never = self._usual[known.argmax()]
+        # A letter is part of three trigrams, so only every third is evidence of its own.
+        spread = math.sqrt(between + 3 * within / len(buckets))
+        level = min(usual - self._room * spread, (usual + never) / 2)
+        return np.append(known, level) * math.sqrt(len(buckets))
 
 
 def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3) -> TrigramModel:
@@ -88,14 +122,10 @@ def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3) -> T
     drawn = F.min_by(F.struct("lang", "text"), F.xxhash64("doc_id"))
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(per_language))
     sample = known.groupBy("lang", part).agg(drawn.alias("row")).select("row.*")
-    counts: dict[str, np.ndarray] = {}
-    texts: dict[str, np.ndarray] = {}
+    texts: dict[str, list[np.ndarray]] = {}
     for row in sample.toLocalIterator():
-        seen = np.bincount(trigram_buckets(row.text), minlength=1 << _BUCKET_BITS)
-        counts[row.lang] = counts.get(row.lang, 0) + seen
-        texts[row.lang] = texts.get(row.lang, 0) + (seen > 0)
-    return TrigramModel({language: np.where(texts[language] >= least_texts, seen, 0)
-                         for language, seen in counts.items()})
+        texts.setdefault(row.lang, []).append(trigram_buckets(row.text).astype(np.int32))
+    return TrigramModel(texts, least_texts)
 
 
 def visible_text(html: str) -> str:

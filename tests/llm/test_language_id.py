@@ -53,6 +53,15 @@ def test_only_unknown_languages_are_rejected(spark, labelled):
     assert {row.doc_id for row in kept.collect()} == {*range(200), None}
 
 
+def test_an_unlisted_language_in_the_same_letters_is_rejected(spark, labelled):
+    # Made up for the test: it shares some syllables with "aa".
+    rng = random.Random(8)
+    other = [" ".join("".join(rng.choice(["ka", "mi", "zo", "pli", "dra", "nu"]) for _ in range(3))
+                      for _ in range(40)) for _ in range(5)]
+    table = labelled.unionByName(documents(spark, dict(enumerate(other, 500)), None))
+    assert {row.doc_id for row in keep_known_languages(table).collect()} == set(range(200))
+
+
 def test_empty_tables(spark, labelled):
     assert identify(labelled.limit(0), fit(labelled)).count() == 0
     assert keep_known_languages(labelled.limit(0)).count() == 0
