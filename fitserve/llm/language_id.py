@@ -110,13 +110,15 @@ class TrigramModel:
         return np.append(known, level) * math.sqrt(len(buckets))
 
 
-def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3) -> TrigramModel:
+def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3,
+        fewest: int = 10) -> TrigramModel:
     """Fit on ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     Each language gives ``per_language`` documents, drawn by a hash of their id, which bounds
     the sample whatever the corpus. Rows without a text or language are left out, and so are
     trigrams found in fewer than ``least_texts`` of a language's texts: a few documents with a
-    wrong label then teach the model nothing.
+    wrong label then teach the model nothing. A language with fewer than ``fewest`` texts in the
+    sample cannot be learnt and is no part of the model.
     """
     known = labelled.where("text is not null and lang is not null")
     drawn = F.min_by(F.struct("lang", "text"), F.xxhash64("doc_id"))
@@ -125,7 +127,8 @@ def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3) -> T
     texts: dict[str, list[np.ndarray]] = {}
     for row in sample.toLocalIterator():
         texts.setdefault(row.lang, []).append(trigram_buckets(row.text).astype(np.int32))
-    return TrigramModel(texts, least_texts)
+    return TrigramModel({language: found for language, found in texts.items()
+                         if len(found) >= fewest}, least_texts)
 
 
 def visible_text(html: str) -> str:
@@ -236,11 +239,18 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
     """The documents whose language is one that the corpus declares, with all their columns.
 
     The model is fitted on the documents' own declarations, and a document's source serves as
-    its host. What goes is text in other languages or of random letters.
+    its host. What goes is text in other languages or of random letters. Documents that declare
+    a language with too few texts to learn it from stay, as nothing speaks against them.
     """
-    judged = identify(documents.select("doc_id", "text", "lang", "source"), fit(documents),
+    model = fit(documents)
+    learnt = model.languages[:-1]
+    if not learnt:
+        return documents
+    judged = identify(documents.select("doc_id", "text", "lang", "source"), model,
                       declared=F.col("lang"), host=F.col("source"))
-    rejected = judged.where(F.col("language") == UNKNOWN).select("doc_id").distinct()
+    rejected = (judged.where(F.col("language") == UNKNOWN)
+                .where(F.col("lang").isNull() | F.col("lang").isin(learnt))
+                .select("doc_id").distinct())
     return documents.join(rejected, documents["doc_id"].eqNullSafe(rejected["doc_id"]),
                           "left_anti")
 

@@ -62,6 +62,14 @@ def test_an_unlisted_language_in_the_same_letters_is_rejected(spark, labelled):
     assert {row.doc_id for row in keep_known_languages(table).collect()} == set(range(200))
 
 
+def test_a_declared_language_with_few_texts_is_kept(spark, labelled):
+    # Made up for the test: one text in a rare language, one in none that is declared.
+    rare = documents(spark, {500: "zopli dranu plidra nuzo " * 9}, "cc")
+    other = documents(spark, {501: "Привет, как твои дела сегодня вечером"}, "aa")
+    kept = keep_known_languages(labelled.unionByName(rare).unionByName(other))
+    assert {row.doc_id for row in kept.collect()} == {*range(200), 500}
+
+
 def test_empty_tables(spark, labelled):
     assert identify(labelled.limit(0), fit(labelled)).count() == 0
     assert keep_known_languages(labelled.limit(0)).count() == 0
