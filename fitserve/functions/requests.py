@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 # Hidden field that Spark fills with the raw text when any part of a record fails.
 _CORRUPT = "_unparsed_text"
 
+# Numbers that may stand in quotes.
+_QUOTED_NUMBERS = ("NaN", "Infinity", "+Infinity", "-Infinity", "INF", "+INF", "-INF")
+
 # Reader options shared by every request parse.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -73,29 +76,42 @@ def is_one_object(raw: Column, text: Column) -> Column:
             .otherwise(shape.isNotNull() & shape.getField(_CORRUPT).isNull()))
 
 
-def last_texts(raw: Column, text: Column, features: Sequence[str]) -> Column:
-    """The last value of every feature as text, only for records that Spark's reader marks.
+def last_values(raw: Column, text: Column, features: Sequence[str]) -> Column:
+    """What the last payload of a request holds: ``<texts, kinds>`` with every feature's last value
+    as text and as a variant, only for records that Spark's reader marks.
 
-    When a feature is repeated and its last value is no number, the reader marks the record but
-    keeps the number before it. These texts tell such features apart.
+    When a field is repeated and its last value is no number (or a last payload no object), the
+    reader marks the record but keeps the value before it. Texts tell objects, arrays and flags
+    from numbers, variants tell quoted numbers from bare ones.
     """
-    payload = T.StructType([T.StructField(f, T.StringType(), True) for f in features])
-    again = F.from_json(text, T.StructType([T.StructField("payload", payload, True)]), JSON_OPTIONS)
-    return F.when(raw.getField(_CORRUPT).isNotNull(), again.getField("payload"))
-
-
-def feature_value(raw: Column, texts: Column, feature: str) -> Column:
-    """A feature of a parsed record, null if its last value is no number (see last_texts)."""
-    last = texts.getField(feature)
-    return F.when(raw.getField(_CORRUPT).isNull() | last.try_cast("double").isNotNull(),
+    payload = F.from_json(text, "payload string", JSON_OPTIONS).getField("payload")
+    as_variant = F.from_json(text, "payload variant", JSON_OPTIONS).getField("payload")
+    quoted = (F.schema_of_variant(as_variant) == "STRING") & (as_variant.cast("string") == payload)
+    last = F.when(payload.startswith("{") & ~F.coalesce(quoted, F.lit(False)), payload)
+
+    def values(kind: T.DataType) -> Column:
+        return F.from_json(last, T.StructType([T.StructField(f, kind, True) for f in features]),
+                           JSON_OPTIONS)
+
+    return F.when(raw.getField(_CORRUPT).isNotNull(),
+                  F.struct(values(T.StringType()).alias("texts"),
+                           values(T.VariantType()).alias("kinds")))
+
+
+def feature_value(raw: Column, last: Column, feature: str) -> Column:
+    """A feature of a parsed record, null if its last value is no number (see last_values)."""
+    text, kind = last.getField("texts").getField(feature), last.getField("kinds").getField(feature)
+    quoted = (F.schema_of_variant(kind) == "STRING") & ~text.isin(*_QUOTED_NUMBERS)
+    is_number = text.try_cast("double").isNotNull() & ~F.coalesce(quoted, F.lit(False))
+    return F.when(raw.getField(_CORRUPT).isNull() | is_number,
                   raw.getField("payload").getField(feature))
 
 
 def parse_request(text: Column, features: Sequence[str]) -> Column:
     """Struct ``<request_id, model, payload<features>, parsed>`` for a JSON text column."""
     raw = parse_request_raw(text, features)
-    ok, texts = is_one_object(raw, text), last_texts(raw, text, features)
-    payload = F.struct(*[feature_value(raw, texts, f).alias(f) for f in features])
+    ok, last = is_one_object(raw, text), last_values(raw, text, features)
+    payload = F.struct(*[feature_value(raw, last, f).alias(f) for f in features])
     return F.struct(F.when(ok, raw.getField("request_id")).alias("request_id"),
                     F.when(ok, raw.getField("model")).alias("model"),
                     F.when(ok, payload).alias("payload"), ok.alias("parsed"))

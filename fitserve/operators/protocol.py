@@ -18,7 +18,7 @@ from fitserve.functions.requests import (
     encode_request,
     feature_value,
     is_one_object,
-    last_texts,
+    last_values,
     parse_request_raw,
     record_key,
 )
@@ -64,14 +64,14 @@ def decode_requests(records: DataFrame, features: Sequence[str],
     checked = raw.select(
         *meta, "record_key", "_raw",
         F.inline(F.array(F.struct(is_one_object(F.col("_raw"), text).alias("parsed"),
-                                  last_texts(F.col("_raw"), text, features).alias("_texts")))),
+                                  last_values(F.col("_raw"), text, features).alias("_last")))),
     )
     ok = F.col("parsed")
     return checked.select(
         *meta, "record_key",
         F.when(ok, F.col("_raw.request_id")).alias("request_id"),
         F.when(ok, F.col("_raw.model")).alias("model"),
-        *[F.when(ok, feature_value(F.col("_raw"), F.col("_texts"), f)).alias(f)
+        *[F.when(ok, feature_value(F.col("_raw"), F.col("_last"), f)).alias(f)
           for f in features],
         "parsed",
     )

@@ -4,8 +4,10 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fitserve.functions.requests import parse_request
+from fitserve.operators.protocol import decode_requests
 from fitserve.plans import requests as jobs
 from fitserve.schema import MIX_FEATURES
 from tests import lenient_json
@@ -60,6 +62,32 @@ def test_decode_request_records_matches_brute_force(spark, data_root, folder):
     assert got == want
 
 
+# Made-up requests that repeat a field; the last value counts, whatever its kind.
+REPEATED = [
+    '{"payload":{"Cement":1,"Cement":"2"}}', '{"payload":{"Cement":"2","Cement":1}}',
+    '{"payload":{"Cement":1},"payload":[1]}', '{"payload":{"Cement":1},"payload":5}',
+    '{"payload":{"Cement":1},"payload":"{\\"Cement\\":3}"}', '{"payload":7,"payload":{"Cement":1}}',
+    '{"payload":{"Cement":1},"payload":{"Water":2,"Age":"3"}}',
+    '{"payload":{"Cement":1,"Cement":true}}', '{"payload":{"Cement":1,"Cement":{"a":1,"a":2}}}',
+    '{"payload":{"Cement":1,"Cement":[2]}}', '{"payload":{"Cement":1,"Cement":null,"Age":"4"}}',
+    '{"payload":{"Cement":1,"Cement":"NaN","Age":"4"}}', '{"payload":{"Cement":"x","Cement":1e999}}',
+    "{'payload':{'Cement':1,'Cement':'2'}}", '{"payload":{"Cement":"-Infinity","Cement":2.5}} end',
+    '{"payload":{"Cement":1,"Cement":"abc","Water":2}}', '{"payload":{"Cement":1},"payload":null}',
+]
+
+
+def test_the_last_value_of_a_repeated_field_counts(spark):
+    table = spark.createDataFrame(list(enumerate(REPEATED)), "offset long, value string")
+    features = ["Cement", "Water", "Age"]
+    decoded = decode_requests(table.withColumn("key", F.lit("k")), features)
+    parsed = table.select("offset", parse_request(F.col("value"), features)["payload"].alias("p"))
+    expected = {at: tuple(_norm(v) for v in lenient_json.decode(text.encode(), features)[3].values())
+                for at, text in enumerate(REPEATED)}
+    assert {row.offset: tuple(_norm(row[f]) for f in features)
+            for row in decoded.collect()} == expected
+    assert {row.offset: tuple(_norm(v) for v in row.p) for row in parsed.collect()} == expected
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_admission_report_matches_brute_force(spark, data_root, folder):
     path = f"{data_root}/{folder}"
