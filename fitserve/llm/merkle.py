@@ -192,9 +192,9 @@ def verify(rows: DataFrame, group: str, key: str, digest: Column, present: Colum
     ``block_levels`` leaves at once.
     """
     name = F.col(group).cast("string")
-    leaves = numbered(rows.select(
+    leaves = numbered(staged(rows.select(
         F.coalesce(F.concat(F.lit("="), name), F.lit("")).alias("tree"), F.col(key).alias("key"),
-        F.unhex(digest).alias("digest"), F.unhex(present).alias("present")),
+        F.unhex(digest).alias("digest"), F.unhex(present).alias("present")), "digests"),
         "tree", ["key", "digest"], "leaves")
     trees = _levels(leaves, block_levels)
 
