@@ -50,8 +50,9 @@ def side(*key_parts: Column | str, seed: int = SPLIT_SEED,
 
 def row_side(columns: Sequence[str], train_share: float = TRAIN_PERCENT / 100,
              seed: int = SPLIT_SEED) -> Column:
-    """'train' with probability ``train_share``, drawn by a hash of the row's ``columns``;
-    equal rows share a side."""
+    """'train' with probability ``train_share``, drawn by a hash of the row's ``columns``.
+
+    Rows that are equal in all of them share a side."""
     steps = 1 << 30
     drawn = F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(steps))
     return F.when(drawn < F.lit(int(train_share * steps)), F.lit(TRAIN)).otherwise(F.lit(TEST))

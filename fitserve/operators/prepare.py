@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitserve.functions.bands import band
-from fitserve.functions.split import TEST, TRAIN, row_side, side
+from fitserve.functions.split import row_side
+from fitserve.schema import SPLIT_SEED, TRAIN_PERCENT
 
 
 def strip_names(df: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def clean(df: DataFrame, features: Sequence[str], target: str, keep: Sequence[st
     """The training table: ``keep`` columns, features and target as double, complete rows only."""
     require_columns(df, [*keep, *features, target])
     cols = [*features, target]
-    return drop_incomplete(cast_double(df.select(*keep, *cols), cols, lenient), cols)
+    return drop_incomplete(cast_double(select_features(df, target, features, keep), cols, lenient), cols)
 
 
 def log_target(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
@@ -96,26 +96,30 @@ def log_target(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     return df.withColumn(out or col, F.when(x > F.lit(-1.0), F.log1p(x)))
 
 
-def with_class(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add the strength class of ``value``."""
-    return df.withColumn(out, band(value))
-
-
-def with_side(df: DataFrame, *key_parts: str, out: str = "side") -> DataFrame:
-    """Add the keyed split side ('train' / 'test')."""
-    return df.withColumn(out, side(*key_parts))
+def numbered_copies(df: DataFrame, out: str = "_copy", at_once: int = 4096) -> DataFrame:
+    """Every row with its number among equal rows, from 0, whatever the partitions.
 
+    Equal rows are counted where they lie and made again from their count, at most ``at_once``
+    from one place, so a row that makes up much of the table is never gathered in one task.
+    """
+    last = F.col("_rows") - 1
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    parts = counted.withColumn("_from", F.explode(
+        F.sequence(F.lit(0).cast("long"), last, F.lit(at_once).cast("long"))))
+    numbers = F.sequence("_from", F.least(last, F.col("_from") + at_once - 1))
+    return (parts.repartition("_from", *df.columns)
+            .select(*df.columns, F.explode(numbers).alias(out)))
 
-def keyed_split(df: DataFrame, *key_parts: str) -> tuple[DataFrame, DataFrame]:
-    """(train, test) by key hash; rows sharing a key share a side."""
-    s = side(*key_parts)
-    return df.filter(s == F.lit(TRAIN)), df.filter(s == F.lit(TEST))
 
+def random_side(df: DataFrame, train_share: float = TRAIN_PERCENT / 100, seed: int = SPLIT_SEED,
+                out: str = "side") -> DataFrame:
+    """Draw 'train' or 'test' for every row of a table without a key, equal rows one by one.
 
-def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Unkeyed split: a row trains with probability weights[0] of their sum."""
-    s = row_side(df.columns, weights[0] / sum(weights), seed)
-    return df.filter(s == F.lit(TRAIN)), df.filter(s == F.lit(TEST))
+    The same rows and seed give the same sides on any cluster. The column ``_copy``, which tells
+    equal rows apart, is kept.
+    """
+    return numbered_copies(df).withColumn(
+        out, row_side([*df.columns, "_copy"], train_share, seed))
 
 
 def class_distribution(df: DataFrame, col: str, out: str = "rows") -> DataFrame:

@@ -36,9 +36,9 @@ from fitserve.operators.prepare import is_complete, is_finite
 RECORD_META = ("partition", "offset", "timestamp")
 
 
-def project_envelope(records: DataFrame) -> DataFrame:
+def project_envelope(records: DataFrame, keep_meta: Sequence[str] = RECORD_META) -> DataFrame:
     """Record key and value as text, plus the record's topic coordinates."""
-    meta = [c for c in RECORD_META if c in records.columns]
+    meta = [c for c in keep_meta if c in records.columns]
     return records.select(*meta, record_key(F.col("key")).alias("record_key"),
                           F.col("value").cast("string").alias("json_str"))
 
@@ -52,13 +52,11 @@ def decode_requests(records: DataFrame, features: Sequence[str],
     generator so later filters on its fields do not re-run it.
     """
     meta = [c for c in keep_meta if c in records.columns]
-    text = F.col("value").cast("string")
+    text = F.col("json_str")
     # Generators materialise the parse and the object check once per record, so
     # the filters and field accesses that follow do not each re-run them.
-    raw = records.select(
-        *meta,
-        record_key(F.col("key")).alias("record_key"),
-        F.col("value"),
+    raw = project_envelope(records, meta).select(
+        *meta, "record_key", "json_str",
         F.inline(F.array(F.struct(parse_request_raw(text, features).alias("_raw")))),
     )
     checked = raw.select(
@@ -105,8 +103,10 @@ def admit(decoded: DataFrame, model_name: str, features: Sequence[str],
     return route(decoded, model_name).filter(admissible(features, finite_only))
 
 
-def replies(scored: DataFrame, model: PipelineModel, task: str) -> DataFrame:
-    """``(key, value)`` reply records for scored requests; keyed by the body's request_id."""
+def replies(scored: DataFrame, model: PipelineModel, task: str,
+            keep: Sequence[str] = ()) -> DataFrame:
+    """``(key, value)`` reply records for scored requests; keyed by the body's request_id and
+    preceded by the columns to ``keep``."""
     rid, name = F.col("request_id"), F.col("model")
     if task == "classification":
         class_col = (F.col(models.PREDICTED_CLASS_COL) if models.has_decoder(model) else None)
@@ -114,29 +114,31 @@ def replies(scored: DataFrame, model: PipelineModel, task: str) -> DataFrame:
                                      probability_json(F.col("probability")))
     else:
         value = regression_reply(rid, name, F.col("prediction"))
-    return scored.select(rid.alias("key"), value.alias("value"))
+    return scored.select(*keep, rid.alias("key"), value.alias("value"))
 
 
 def respond_decoded(decoded: DataFrame, model: PipelineModel, model_name: str, task: str,
-                    features: Sequence[str] | None = None,
-                    finite_only: bool = False) -> DataFrame:
+                    features: Sequence[str] | None = None, finite_only: bool = False,
+                    keep: Sequence[str] = ()) -> DataFrame:
     """Replies of ``model`` to already decoded requests (see :func:`decode_requests`)."""
     features = list(features or models.pipeline_features(model))
     admitted = admit(decoded, model_name, features, finite_only)
-    scored = models.score(model, admitted.select("request_id", "model", *features))
-    return replies(scored, model, task)
+    scored = models.score(model, admitted.select(*keep, "request_id", "model", *features))
+    return replies(scored, model, task, keep)
 
 
 def respond(records: DataFrame, model: PipelineModel, model_name: str, task: str,
-            features: Sequence[str] | None = None, finite_only: bool = False) -> DataFrame:
+            features: Sequence[str] | None = None, finite_only: bool = False,
+            keep: Sequence[str] = ()) -> DataFrame:
     """Answer every admissible request for ``model_name``: one (key, value) reply per record.
 
     Works on batch and streaming DataFrames alike. Requests are filtered before
-    scoring, so invalid rows never reach the model; repeats get a reply each time.
+    scoring, so invalid rows never reach the model; repeats get a reply each time. Columns
+    of the record to ``keep`` (its place in the topic, say) stand before key and value.
     """
     features = list(features or models.pipeline_features(model))
-    decoded = decode_requests(records, features, keep_meta=())
-    return respond_decoded(decoded, model, model_name, task, features, finite_only)
+    decoded = decode_requests(records, features, keep_meta=keep)
+    return respond_decoded(decoded, model, model_name, task, features, finite_only, keep)
 
 
 def encode_requests(df: DataFrame, model_name: str | Column, features: Sequence[str],

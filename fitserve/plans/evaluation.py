@@ -15,7 +15,7 @@ from fitserve import workspace
 from fitserve.functions.bands import band
 from fitserve.functions.split import TEST, side
 from fitserve.operators import metrics, models
-from fitserve.operators.prepare import clean, strip_names
+from fitserve.operators.prepare import clean, preview, strip_names
 from fitserve.plans.training import prepare_news
 from fitserve.schema import MIX_FEATURES, MIX_KEY, MIX_TARGET, NEWS_TARGET, NEWS_URL
 from fitserve.sources.tables import MIX_TESTS, NEWS_ARTICLES, read_spread
@@ -77,10 +77,9 @@ def preview_scored_test_rows(spark: SparkSession, tables_dir: str, model_path: s
     sample_id, Strength, prediction (in sample_id order when ``ordered``)."""
     model = models.load_model(model_path)
     test = _clean_mix(spark, tables_dir).filter(side(MIX_KEY) == F.lit(TEST))
-    out = models.score(model, test).select(MIX_KEY, MIX_TARGET, "prediction")
-    if ordered:
-        out = out.orderBy(MIX_KEY)
-    return out.limit(n)
+    # Only the rows to show are scored.
+    shown = preview(test, [MIX_KEY, MIX_TARGET, *MIX_FEATURES], n, [MIX_KEY] if ordered else None)
+    return models.score(model, shown).select(MIX_KEY, MIX_TARGET, "prediction")
 
 
 # --------------------------------------------------------------- batch scoring

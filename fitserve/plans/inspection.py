@@ -31,9 +31,9 @@ def tune_regressor(tests: DataFrame, model_path: str | None = None, depths: Sequ
     """
     spark = tests.sparkSession
     workspace.shared_dir(spark)
-    prepared, _ = training.prepare_mix(tests)
+    prepared, counts = training.prepare_mix(tests)
     fold = F.pmod(F.xxhash64(MIX_KEY), F.lit(folds)).cast("int")
-    prepared = training.persisted(prepared.withColumn("fold", fold))
+    prepared = training.persisted(prepared.withColumn("fold", fold), counts["clean_rows"])
     forest = models.estimator("regression", "rf", MIX_TARGET, **{"numTrees": 100, **(params or {})})
     search = CrossValidator(
         estimator=Pipeline(stages=[models.assembler(MIX_FEATURES, "keep"), forest]),

@@ -16,9 +16,9 @@ from pyspark.sql.window import Window
 
 from fitserve import workspace
 from fitserve.functions.bands import band
-from fitserve.functions.split import TEST, TRAIN, row_side, side
+from fitserve.functions.split import TEST, TRAIN, side
 from fitserve.operators import metrics, models
-from fitserve.operators.prepare import clean
+from fitserve.operators.prepare import clean, random_side
 from fitserve.schema import MIX_CLASS, MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
 
@@ -107,14 +107,13 @@ def decode_label_indexes(df: DataFrame) -> DataFrame:
         F.col("decoded_class").alias(MIX_CLASS))
 
 
-def random_split_sizes(df: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
-    """clean_rows, train_rows, test_rows of an unkeyed random split."""
-    rows = clean_mix(df, keep=())
-    drawn = row_side(rows.columns, weights[0] / sum(weights), seed)
-    return rows.withColumn("_side", drawn).agg(
+def random_split_sizes(df: DataFrame, train_share: float = 0.8, seed: int = 42) -> DataFrame:
+    """clean_rows, train_rows, test_rows of a random split without a key, in which equal rows are
+    drawn one by one."""
+    return random_side(clean_mix(df, keep=()), train_share, seed).agg(
         F.count(F.lit(1)).alias("clean_rows"),
-        F.count(F.when(F.col("_side") == TRAIN, 1)).alias("train_rows"),
-        F.count(F.when(F.col("_side") == TEST, 1)).alias("test_rows"),
+        F.count(F.when(F.col("side") == TRAIN, 1)).alias("train_rows"),
+        F.count(F.when(F.col("side") == TEST, 1)).alias("test_rows"),
     )
 
 

@@ -117,13 +117,22 @@ def _profile(values: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         *keys, *[F.col(name).alias(f"{prefix}_{shown}") for name, shown in names.items()])
 
 
+_PROFILE = ("min", "p05", "median", "p95", "max")
+_DRIFT_SCHEMA = ", ".join([
+    "model string, day date, feature string, requests bigint, outside bigint",
+    *[f"{side}_{name} double" for side in ("request", "train") for name in _PROFILE]])
+
+
 def input_drift(requests: DataFrame, models: list[registry.RegisteredModel],
                 training: dict[str, DataFrame]) -> DataFrame:
     """Requested feature values per model, UTC day and feature beside those of the training table.
 
     ``training`` gives the training rows of each model by name; models may share a table.
-    ``outside`` counts requested values beyond the training range, and NaN.
+    ``outside`` counts requested values beyond the training range, and NaN. Without models there
+    are no rows.
     """
+    if not models:
+        return requests.sparkSession.createDataFrame([], _DRIFT_SCHEMA)
     features = F.lit(None)
     for model in models:
         features = F.when(F.col("model") == model.name, _named(model.features)).otherwise(features)
@@ -156,7 +165,7 @@ def input_drift(requests: DataFrame, models: list[registry.RegisteredModel],
             .join(ranges, ["model", "feature"], "left")
             .select(*keys, "requests", "outside",
                     *[f"{side}_{name}" for side in ("request", "train")
-                      for name in ("min", "p05", "median", "p95", "max")]))
+                      for name in _PROFILE]))
 
 
 def serving_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

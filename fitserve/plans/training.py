@@ -30,7 +30,9 @@ from fitserve.operators.prepare import (
     is_complete,
     log_target,
     preview,
+    random_side,
     require_columns,
+    select_features,
     strip_names,
 )
 from fitserve.schema import (
@@ -78,20 +80,23 @@ def _summary(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     return spark.createDataFrame([Row(**values)], schema)
 
 
-# Partitions of a training table. Forests sample rows partition by partition, so this number
-# is part of a model's definition like its seed, and no setting of the machine changes it.
-TRAINING_PARTITIONS = 8
+# Forests sample rows partition by partition, so the number of partitions is part of a model's
+# definition like its seed. It follows from the number of rows alone, not from the machine.
+ROWS_PER_PARTITION = 250_000
+FEWEST_PARTITIONS = 8
 
 
-def persisted(df: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
-    """The prepared table in ``partitions`` parts that depend on its rows alone, kept while the
-    learner makes its passes (memory first, then local disk; lost blocks are recomputed).
+def training_partitions(rows: int) -> int:
+    """How many parts a training table of so many rows is cut into."""
+    return max(FEWEST_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
 
-    Raise ``partitions`` for tables whose parts would not fit an executor's memory.
-    """
-    rows = F.xxhash64(*df.columns)
-    return (df.repartition(partitions, rows).sortWithinPartitions(rows, *df.columns)
-            .persist(StorageLevel.MEMORY_AND_DISK))
+
+def persisted(df: DataFrame, rows: int) -> DataFrame:
+    """The prepared table of ``rows`` rows in parts that depend on its rows alone, kept while the
+    learner makes its passes (memory first, then local disk; lost blocks are recomputed)."""
+    order = F.xxhash64(*df.columns)
+    return (df.repartition(training_partitions(rows), order)
+            .sortWithinPartitions(order, *df.columns).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _write_report(report: DataFrame, model_path: str | None, name: str) -> None:
@@ -111,7 +116,7 @@ def prepare_mix(df: DataFrame, features: Sequence[str] = MIX_FEATURES, target: s
     keys = [key] if key else []
     require_columns(df, [*keys, *features, target])
     cols = [*features, target]
-    typed = cast_double(df.select(*keys, *cols), cols, lenient)
+    typed = cast_double(select_features(df, target, features, keys), cols, lenient)
     typed = typed.withColumn("side", side(key) if key else row_side(cols))
     ok = is_complete(cols)
     counts = typed.agg(
@@ -146,7 +151,7 @@ def train_regressor(df: DataFrame, algorithm: str = "rf", model_path: str | None
     spark = df.sparkSession
     workspace.shared_dir(spark)  # boosting checkpoints its state there
     prepared, counts = prepare_mix(df, features, target, key, lenient)
-    prepared = persisted(prepared)
+    prepared = persisted(prepared, counts["clean_rows"])
     shown = [*([key] if key else []), target, "prediction"]
     try:
         model, scored = fit_regressor(prepared, features, target, algorithm, params)
@@ -191,7 +196,7 @@ def compare_regressors(df: DataFrame, algorithms: Sequence[str] = ("lr", "rf", "
     spark = df.sparkSession
     workspace.shared_dir(spark)
     prepared, counts = prepare_mix(df, MIX_FEATURES, MIX_TARGET, MIX_KEY, False)
-    prepared = persisted(prepared)
+    prepared = persisted(prepared, counts["clean_rows"])
     rows = []
     try:
         for a in algorithms:
@@ -237,7 +242,7 @@ def train_band_classifier(df: DataFrame, algorithm: str = "rf", model_path: str
     spark = df.sparkSession
     workspace.shared_dir(spark)
     prepared, counts = prepare_mix(df, features, MIX_TARGET, key, lenient)
-    prepared = persisted(prepared.withColumn(MIX_CLASS, band(MIX_TARGET)))
+    prepared = persisted(prepared.withColumn(MIX_CLASS, band(MIX_TARGET)), counts["clean_rows"])
     shown = [*([key] if key else []), MIX_TARGET, MIX_CLASS, models.PREDICTED_CLASS_COL,
              "probability"]
     try:
@@ -292,7 +297,7 @@ def prepare_news(df: DataFrame) -> tuple[DataFrame, list[str]]:
 def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bool = True,
                          params: dict | None = None, seed: int = 42,
                          expected: Sequence[str] = ()) -> TrainingResult:
-    """Forest on log shares with an optional scaling stage, 80/20 split by a hash of the row; a
+    """Forest on log shares with an optional scaling stage, 80/20 split row by row; a
     null feature fails (the assembler runs in error mode), and so do missing columns of those
     ``expected``, naming all of them. Predictions stay in log space.
 
@@ -303,7 +308,7 @@ def train_news_regressor(df: DataFrame, model_path: str | None = None, scale: bo
     if expected:
         require_columns(strip_names(df), [*expected, NEWS_TARGET])
     prepared, features = prepare_news(df)
-    prepared = persisted(prepared.withColumn("side", row_side(prepared.columns, seed=seed)))
+    prepared = persisted(random_side(prepared, seed=seed), df.count())
     try:
         train = prepared.filter(F.col("side") == TRAIN)
         test = prepared.filter(F.col("side") == TEST)
@@ -436,7 +441,7 @@ def _csv_prepared(spark: SparkSession, tables_dir: str, quarantine_path: str | N
     parsed.quarantine.write.mode("errorifexists").parquet(quarantine_path)
     quarantined = spark.read.parquet(quarantine_path).count()
     prepared = parsed.rows.withColumn("side", side("file_name", "line_no"))
-    return persisted(prepared), quarantined
+    return persisted(prepared, prepared.count()), quarantined
 
 
 def _side_counts(prepared: DataFrame) -> dict:

@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from fitserve.functions.bands import band, band_names
+from fitserve.functions.responses import class_or_index
 from fitserve.functions.split import is_train, split_bucket
 from fitserve.operators.prepare import drop_incomplete, log_target
 from fitserve.operators.protocol import admissible, decode_requests, encode_requests
@@ -113,3 +114,11 @@ def test_reply_roundtrip(spark, text, ok):
 
     df = spark.createDataFrame([(text,)], "v string")
     assert df.select(parse_request(F.col("v"), ["Cement"]).alias("r")).first().r.parsed is ok
+
+
+def test_a_class_without_name_is_its_index_as_text(spark):
+    rows = spark.createDataFrame([("C20/25", 3.0), (None, 3.0)], "name string, prediction double")
+    index = F.col("prediction")
+    assert [tuple(r) for r in rows.select(class_or_index(F.col("name"), index),
+                                          class_or_index(None, index)).collect()] == [
+        ("C20/25", "3.0"), ("3.0", "3.0")]

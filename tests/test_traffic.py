@@ -123,3 +123,10 @@ def test_replies_decode_as_json_does(spark, tables):
             reply["request_id"], reply["model"], reply["status"], reply.get("probability"))
         assert (row.prediction == reply["prediction"] if isinstance(reply["prediction"], str)
                 else float(row.prediction) == reply["prediction"])
+
+
+def test_drift_without_serving_models(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/request_log.parquet")
+    nothing = traffic.input_drift(log, [], {})
+    assert nothing.count() == 0
+    assert nothing.dtypes == traffic.serving_drift_report(spark, sf001).dtypes

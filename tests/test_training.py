@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitserve.operators import metrics, models
 from fitserve.operators.prepare import require_columns
-from fitserve.plans import mix, training
+from fitserve.plans import evaluation, mix, training
 from fitserve.schema import MIX_FEATURES
 
 SMALL_FOREST = {"numTrees": 10, "maxDepth": 5}
@@ -136,3 +136,20 @@ def test_metrics_golden_case(spark):
 def test_constant_label_r2_is_null(spark):
     df = spark.createDataFrame([(3.0, 2.0), (3.0, 4.0)], "label double, prediction double")
     assert metrics.regression_metrics(df).first().r2 is None
+
+
+def test_partitions_follow_the_number_of_rows_alone(spark):
+    assert [training.training_partitions(rows) for rows in (0, 15_000, 2_000_001, 10**9)] == [
+        8, 8, 9, 4000]
+    table = training.persisted(spark.range(20), 3_000_000)
+    assert table.rdd.getNumPartitions() == 12 and table.count() == 20
+    table.unpersist()
+
+
+def test_preview_scores_only_the_rows_it_shows(spark, sf001, scratch_dir):
+    tests = spark.read.parquet(f"{sf001}/mix_tests.parquet")
+    training.train_regressor(tests, "rf", f"{scratch_dir}/rf", params=SMALL_FOREST)
+    shown = evaluation.preview_scored_test_rows(spark, sf001, f"{scratch_dir}/rf", ordered=True)
+    side = mix.labelled(tests).where("side = 'test'").orderBy("sample_id").limit(10)
+    scored = models.score(models.load_model(f"{scratch_dir}/rf"), side)
+    assert shown.collect() == scored.select("sample_id", "Strength", "prediction").collect()
