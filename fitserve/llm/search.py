@@ -1,9 +1,9 @@
 """Exact BM25 top-k search with an inverted index per shard and block-max pruning.
 
-Documents are dealt into shards, and each shard builds an inverted index whose postings are
-grouped in blocks of documents, with the largest score a term reaches in each block. For a
-query these bounds add up to the most that any document of a block can score. Blocks are opened
-in the order of their bounds until no other can hold a better document than the k best so far.
+Documents are dealt into shards, and each shard is indexed block by block, with the largest
+score a term reaches in each block. For a query these bounds add up to the most that any document
+of a block can score. Only the queries for which this reaches their k-th best score so far open the
+block, all of them together.
 Term weights come from statistics of the whole corpus, so the shards' results can be merged
 exactly.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,83 +26,119 @@ from fitserve.workspace import staged
 
 _WORDS = re.compile(r"\w+")
 _K1, _B = 1.2, 0.75
-_BLOCK = 64
+_BLOCK = 2048
+_QUERIES_AT_ONCE = 512
+# A term that this share of a block's documents hold is frequent.
+_FREQUENT = 1 / 32
+# Decimals of a score. Equal documents tie, in whatever order their terms were added up.
+_DIGITS = 9
 
 
 def terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct words of a text in lower case, and how often each occurs."""
-    words = _WORDS.findall((text or "").lower())
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word) for word in words),
-                         dtype=np.uint64, count=len(words))
-    return np.unique(hashes.view(np.int64), return_counts=True)
+    counts = Counter(_WORDS.findall((text or "").lower()))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, counts), np.uint64, len(counts))
+    often = np.fromiter(counts.values(), np.int32, len(counts))
+    order = np.argsort(hashes.view(np.int64))
+    return hashes.view(np.int64)[order], often[order]
 
 
-class BlockMaxIndex:
-    """The inverted index of one shard."""
+class Block:
+    """The inverted index of a block of documents, with the highest score of each term in it.
 
-    def __init__(self, doc_ids: list[int | None], texts: list[str | None], mean_length: float):
-        vectors = [terms(text) for text in texts]
-        self.doc_ids = doc_ids
-        sizes = [len(found) for found, _ in vectors]
+    Terms that many of the documents hold are kept as rows of a matrix, others as postings.
+    """
+
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], mean_length: float):
+        self.size = len(vectors)
         lengths = np.array([counts.sum() for _, counts in vectors], dtype=float)
-        docs = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-        words = np.concatenate([found for found, _ in vectors] or [np.empty(0, np.int64)])
-        often = np.concatenate([counts for _, counts in vectors] or [np.empty(0, np.int64)])
+        docs = np.repeat(np.arange(self.size), [len(found) for found, _ in vectors])
+        words = np.concatenate([found for found, _ in vectors])
+        often = np.concatenate([counts for _, counts in vectors])
         damping = _K1 * (1 - _B + _B * lengths / max(mean_length, 1e-9))
-        scores = often * (_K1 + 1) / (often + damping[docs])
         order = np.argsort(words, kind="stable")
-        self.docs, self.scores, words = docs[order], scores[order], words[order]
-        blocks = self.docs // _BLOCK
-        # A run is the postings of one term in one block.
-        new_term = np.append(True, words[1:] != words[:-1]) if len(words) else np.empty(0, bool)
-        new_run = new_term.copy()
-        new_run[1:] |= blocks[1:] != blocks[:-1]
-        self.runs = np.append(np.flatnonzero(new_run), len(words))
-        self.run_blocks = blocks[self.runs[:-1]]
-        self.run_best = (np.maximum.reduceat(self.scores, self.runs[:-1])
-                         if len(words) else np.empty(0))
-        self.words = words[new_term]
-        self.term_runs = np.append(np.searchsorted(self.runs, np.flatnonzero(new_term)),
-                                   len(self.runs) - 1)
-
-    def search(self, words: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[int, float]]:
-        """The ``k`` best documents with their scores: all that score more than 0, if fewer.
-        Of equal scores the smaller id is better."""
-        at = np.searchsorted(self.words, words)
-        known = np.flatnonzero(at < len(self.words))
-        known = known[self.words[at[known]] == words[known]]
-        if not len(known):
-            return []
-        first, last = self.term_runs[at[known]], self.term_runs[at[known] + 1]
-        runs = _ranges(first, last)
-        weight = np.repeat(weights[known], last - first)
-        bounds = np.bincount(self.run_blocks[runs], weight * self.run_best[runs])
-        order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
-        best: list[tuple[float, int]] = []
-        opened, step = 0, 4
-        while opened < len(order):
-            chosen = order[opened:opened + step]
-            if len(best) == k:
-                # Sums of the same terms in another order differ by rounding alone.
-                chosen = chosen[bounds[chosen] * (1 + 1e-9) >= best[-1][0]]
-                if not len(chosen):
-                    break
-            opened, step = opened + len(chosen), step * 2
-            wanted = np.zeros(len(bounds), dtype=bool)
-            wanted[chosen] = True
-            taken = wanted[self.run_blocks[runs]]
-            start, end = self.runs[runs[taken]], self.runs[runs[taken] + 1]
-            postings = _ranges(start, end)
-            scores = np.bincount(self.docs[postings],
-                                 self.scores[postings] * np.repeat(weight[taken], end - start))
-            hits = np.flatnonzero(scores)
-            if len(hits) > k:
-                least = np.partition(scores[hits], len(hits) - k)[len(hits) - k]
-                hits = hits[scores[hits] >= least]
-            best += [(float(scores[hit]), self.doc_ids[hit]) for hit in hits]
-            best = sorted(best, key=lambda item: (-item[0], item[1]))[:k]
-        return [(doc_id, score) for score, doc_id in best]
+        self.docs, words = docs[order], words[order]
+        self.scores = (often * (_K1 + 1) / (often + damping[docs]))[order]
+        starts = np.flatnonzero(np.append(True, words[1:] != words[:-1])[:len(words)])
+        self.words = words[starts]
+        self.starts = np.append(starts, len(words))
+        self.best = np.maximum.reduceat(self.scores, starts) if len(words) else np.empty(0)
+        frequent = np.flatnonzero(np.diff(self.starts) >= _FREQUENT * self.size)
+        self.row = np.full(len(self.words), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), self.size))
+        for row, term in enumerate(frequent):
+            own = slice(self.starts[term], self.starts[term + 1])
+            self.matrix[row, self.docs[own]] = self.scores[own]
+
+    def score(self, asked: np.ndarray, found: np.ndarray, weights: np.ndarray,
+              queries: int) -> np.ndarray:
+        """Scores of all documents for ``queries`` queries, given by their number (``asked``), a
+        term of the block (``found``) and its weight."""
+        rows = self.row[found]
+        dense, sparse = rows >= 0, rows < 0
+        own = np.zeros((queries, len(self.matrix)))
+        own[asked[dense], rows[dense]] = weights[dense]
+        first, last = self.starts[found[sparse]], self.starts[found[sparse] + 1]
+        postings, sizes = _ranges(first, last), last - first
+        places = np.repeat(asked[sparse] * self.size, sizes) + self.docs[postings]
+        rest = np.bincount(places, self.scores[postings] * np.repeat(weights[sparse], sizes),
+                           minlength=queries * self.size)
+        return own @ self.matrix + rest.reshape(queries, self.size)
+
+
+class Search:
+    """The ``k`` best documents so far of many queries, which see one block after another."""
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray, sizes: np.ndarray, k: int):
+        """``words`` and ``weights`` of all queries one after the other, ``sizes`` words each."""
+        self.words, self.word = np.unique(words, return_inverse=True)
+        self.weights, self.k, self.count = weights, k, len(sizes)
+        self.query = np.repeat(np.arange(self.count), sizes)
+        self.found = (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+        # A document has to reach the k-th best score.
+        self.floor = np.zeros(self.count)
+
+    def see(self, block: Block, doc_ids: np.ndarray) -> None:
+        """Compare a block with the queries whose words could lift one of its documents to their
+        floor, judged by the block's highest score for each word."""
+        if not len(block.words):
+            return
+        at = np.minimum(np.searchsorted(block.words, self.words), len(block.words) - 1)
+        at[block.words[at] != self.words] = -1
+        term = at[self.word]
+        held = np.flatnonzero(term >= 0)
+        query, term, weights = self.query[held], term[held], self.weights[held]
+        bounds = np.bincount(query, weights * block.best[term], minlength=self.count)
+        # Sums of the same terms in another order differ by rounding alone.
+        able = (bounds > 0) & (bounds * (1 + 1e-9) >= self.floor)
+        for start in range(0, self.count, _QUERIES_AT_ONCE):
+            chosen = start + np.flatnonzero(able[start:start + _QUERIES_AT_ONCE])
+            if not len(chosen):
+                continue
+            part = slice(*np.searchsorted(query, [start, start + _QUERIES_AT_ONCE]))
+            own = able[query[part]]
+            local = np.searchsorted(chosen, query[part][own])
+            scores = np.round(block.score(local, term[part][own], weights[part][own], len(chosen)),
+                              _DIGITS)
+            floor = self.floor[chosen]
+            if block.size > self.k:
+                floor = np.maximum(floor, np.partition(scores, -self.k, axis=1)[:, -self.k])
+            rows, docs = np.nonzero((scores >= floor[:, None]) & (scores > 0))
+            self._keep(chosen[rows], scores[rows, docs], doc_ids[docs])
+
+    def _keep(self, query: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray) -> None:
+        """Merge new results with the best so far of the same queries."""
+        known = np.isin(self.found[0], query)
+        merged = [np.concatenate([old[known], new])
+                  for old, new in zip(self.found, (query, scores, doc_ids))]
+        order = np.lexsort((merged[2], -merged[1], merged[0]))
+        merged = [column[order] for column in merged]
+        rank = np.arange(len(order)) - np.searchsorted(merged[0], merged[0])
+        last = rank == self.k - 1
+        self.floor[merged[0][last]] = merged[1][last]
+        self.found = tuple(np.concatenate([old[~known], new[rank < self.k]])
+                           for old, new in zip(self.found, merged))
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -111,14 +148,19 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 
 def _document_counts(documents: DataFrame) -> DataFrame:
-    """In how many documents each term occurs, counted in each task before anything moves."""
+    """In how many documents each term occurs, counted in each task before anything moves.
+
+    The row without a term holds the number of all words.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(text.as_py())[0] for text in batch["text"]]
-            words, counts = np.unique(np.concatenate(found or [np.empty(0, np.int64)]),
+            vectors = [terms(text.as_py()) for text in batch["text"]]
+            words, counts = np.unique(np.concatenate([found for found, _ in vectors]),
                                       return_counts=True)
-            yield pa.record_batch({"term": words, "documents": counts.astype(np.int64)})
+            total = sum(int(often.sum()) for _, often in vectors)
+            yield pa.record_batch({"term": pa.array([None, *words.tolist()], pa.int64()),
+                                   "documents": pa.array([total, *counts.tolist()], pa.int64())})
 
     return (documents.select("text").mapInArrow(run, "term long, documents long")
             .groupBy("term").agg(F.sum("documents").alias("documents")))
@@ -136,7 +178,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.mapInArrow(run, "query_id long, term long, often long")
 
 
-def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_size: int = 8192,
+def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_size: int = 32_768,
            query_block: int = 8192) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for every query.
 
@@ -152,9 +194,9 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_size: in
     documents = documents.where("doc_id is not null")
     queries = queries.select(F.col("query_id").cast("long"), F.col("text").cast("string"))
     queries = queries.where("query_id is not null").dropDuplicates(["query_id"])
-    # Words are counted as the index counts them: runs of letters, digits and underscores.
-    length = F.regexp_count("text", F.lit(r"(?U)\w+"))
-    total, words = documents.agg(F.count("*"), F.sum(length)).first()
+    counts = staged(_document_counts(documents), "document_counts")
+    total = documents.count()
+    words = counts.where("term is null").agg(F.sum("documents")).first()[0]
     mean_length = (words or 0) / max(total, 1)
     shards, blocks = max(1, math.ceil(total / shard_size)), max(
         1, math.ceil(queries.count() / query_block))
@@ -162,7 +204,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_size: in
     held = F.col("documents")
     weight = F.log(1 + (F.lit(total) - held + 0.5) / (held + 0.5)) * F.col("often")
     weighted = staged(
-        _query_terms(queries).join(_document_counts(documents), "term")
+        _query_terms(queries).join(counts, "term")
         .groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("term", weight.alias("weight"))))
                                  .alias("terms")), "weighted_queries")
 
@@ -170,16 +212,23 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, shard_size: in
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     def find(_: tuple, shard: pa.Table, asked: pa.Table) -> pa.Table:
-        index = BlockMaxIndex(shard["doc_id"].to_pylist(), shard["text"].to_pylist(), mean_length)
-        rows = []
-        for query_id, own in zip(asked["query_id"].to_pylist(), asked["terms"]):
-            words, weights = own.values.flatten()
-            found = index.search(words.to_numpy(), weights.to_numpy(), k)
-            rows += [(query_id, doc_id, score) for doc_id, score in found]
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()),
-                         "doc_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+        if not len(shard) or not len(asked):
+            return pa.table({"query_id": pa.array([], pa.int64()), "doc_id": pa.array([], pa.int64()),
+                             "score": pa.array([], pa.float64())})
+        lists = asked["terms"].combine_chunks()
+        words, weights = (part.to_numpy() for part in lists.flatten().flatten())
+        best = Search(words, weights, lists.value_lengths().to_numpy(), k)
+        doc_ids = shard["doc_id"].to_numpy()
+        vectors = [terms(text.as_py()) for text in shard["text"]]
+        # Documents with the same most frequent word, and so in one language, share blocks.
+        main = [words[often.argmax()] if len(words) else 0 for words, often in vectors]
+        order = np.argsort(main, kind="stable")
+        for start in range(0, len(order), _BLOCK):
+            chosen = order[start:start + _BLOCK]
+            best.see(Block([vectors[place] for place in chosen], mean_length), doc_ids[chosen])
+        query, scores, found = best.found
+        return pa.table({"query_id": asked["query_id"].to_numpy()[query], "doc_id": found,
+                         "score": scores})
 
     dealt = documents.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int").alias("shard"),
