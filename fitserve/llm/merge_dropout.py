@@ -3,8 +3,12 @@
 A BPE model joins neighbouring symbols, best merge first. With merge-dropout every candidate
 merge is skipped with some probability when its turn comes, so one text gets varied
 segmentations that all decode to it. Whether a candidate is skipped follows from a keyed hash
-of the seed, the word's variant and the merge, so the same seed always gives the same ids,
-whatever the partitions or repeated tasks.
+of the seed, the text's key, the word's place in the text and the merge, so the same seed always
+gives the same ids, whatever the partitions or repeated tasks.
+
+A word's agenda without any skip is remembered. An occurrence that skips none of its candidates,
+as most do at a usual dropout, takes the remembered ids; the others work off agendas of their own,
+many words at a time.
 """
 
 from __future__ import annotations
@@ -36,19 +40,27 @@ _LITERAL_MARK = "\ud800"
 _SHORT = 32
 # About so many characters of text are cut into words at once.
 _GROUP_CHARS = 2_000_000
+_TOGETHER = 4096
+_WORDS_AT_ONCE = 100_000
 _64_BITS = 2 ** 64 - 1
 
 
+def _mixed(value):
+    """Spread every bit of a number, or of unsigned 64-bit numbers (the factor is odd)."""
+    for _ in range(2):
+        value = (value ^ value >> 33) * 0xFF51AFD7ED558CCD & _64_BITS
+    return value
+
+
 class MergeDropout:
     """Encodes with a SentencePiece BPE model that falls back to bytes.
 
-    ``dropout`` is the chance to skip a candidate merge; 0 gives the model's own ids. Each word
-    takes one of ``variants`` segmentations, chosen by a hash of the text's key and the word's
-    place. Segmentations are remembered, at most about ``max_words`` of them.
+    ``dropout`` is the chance to skip a candidate merge; 0 gives the model's own ids. Every
+    occurrence of a word is drawn anew. Agendas without a skip are remembered for about
+    ``max_words`` words.
     """
 
-    def __init__(self, model_file: str, dropout: float, seed: int, variants: int = 8,
-                 max_words: int = 500_000):
+    def __init__(self, model_file: str, dropout: float, seed: int, max_words: int = 500_000):
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = self.model.get_piece_size()
         self._ids = {self.model.id_to_piece(number): number for number in range(size) if not (
@@ -72,9 +84,15 @@ class MergeDropout:
         self._pairs = np.array(sorted(pairs) + [len(self._scores) ** 2])
         self._merged = np.array([pairs[pair] for pair in sorted(pairs)] + [-1])
         self._limit = int(dropout * 2 ** 32)
-        self._keys = [xxhash.xxh64_intdigest(str(variant), seed) for variant in range(variants)]
-        self._seed, self._variants, self._max_words = seed, variants, max_words
-        self._known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        self._seed, self._max_words = seed, max_words
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with the words' numbers, their ids and the candidates of their agendas."""
+        self._numbers: dict[str, int] = {}
+        self._plain: list[bytes] = []
+        self._candidates = np.empty(0, np.uint64)
+        self._starts = np.zeros(1, int)
 
     def encode(self, key: int | None, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of ``text``."""
@@ -91,54 +109,82 @@ class MergeDropout:
         return found
 
     def _encode_group(self, keys: list[int | None], texts: list[str | None]) -> list[bytes | None]:
-        if sum(map(len, self._known)) > self._max_words:
-            for known in self._known:
-                known.clear()
-        missing: list[set[str]] = [set() for _ in self._known]
-        cut = []
-        for key, text in zip(keys, texts):
-            marked = _SPACE + text.replace(_SPACE, _LITERAL_MARK).replace(" ", _SPACE) if text else ""
-            parts = _PARTS.findall(marked)
-            # Neighbouring words take different variants; the key decides where the text begins.
-            first = xxhash.xxh32_intdigest(str(key), self._seed)
-            cut.append((first, parts))
-            for offset in range(min(self._variants, len(parts))):
-                missing[(first + offset) % self._variants].update(parts[offset::self._variants])
-        for variant, words in enumerate(missing):
-            self._learn(variant, list(words - self._known[variant].keys()))
-        encoded: list[bytes | None] = []
-        for text, (first, parts) in zip(texts, cut):
-            found = [b""] * len(parts)
-            for offset in range(min(self._variants, len(parts))):
-                known = self._known[(first + offset) % self._variants]
-                found[offset::self._variants] = map(known.__getitem__, parts[offset::self._variants])
-            encoded.append(None if text is None else b"".join(found))
-        return encoded
-
-    def _learn(self, variant: int, words: list[str]) -> None:
-        """Segment ``words`` and remember the result."""
-        known, short = self._known[variant], []
-        for word in words:
-            if len(word) <= _SHORT:
-                short.append(word)
-            else:
-                known[word] = self._segment(word, variant)
-        short.sort(key=len)
-        for start in range(0, len(short), 4096):
-            self._segment_together(short[start:start + 4096], variant)
-
-    def _skipped(self, variant, merged, place):
+        if len(self._numbers) > self._max_words:
+            self._forget()
+        cut = [_PARTS.findall(_SPACE + text.replace(_SPACE, _LITERAL_MARK).replace(" ", _SPACE))
+               if text else [] for text in texts]
+        words = [word for parts in cut for word in parts]
+        self._learn(sorted(set(words) - self._numbers.keys(), key=len))
+        numbers = np.fromiter(map(self._numbers.__getitem__, words), int, len(words))
+        ends = np.cumsum([len(parts) for parts in cut])
+        draws = self._draws(keys, ends)
+        ids = [self._plain[number] for number in numbers.tolist()]
+        skipping = np.flatnonzero(self._skips_any(numbers, draws))
+        skipping = skipping[np.argsort([len(words[place]) for place in skipping], kind="stable")]
+        for start in range(0, len(skipping), _TOGETHER):
+            places = skipping[start:start + _TOGETHER]
+            found, _, _ = self._segment_all([words[place] for place in places], draws[places],
+                                            self._limit)
+            for place, own in zip(places.tolist(), found):
+                ids[place] = own
+        return [None if text is None else b"".join(ids[end - len(parts):end])
+                for text, parts, end in zip(texts, cut, ends.tolist())]
+
+    def _draws(self, keys: list[int | None], ends: np.ndarray) -> np.ndarray:
+        """A number for every word of every text, from the seed, the text's key and its place."""
+        first = np.array([xxhash.xxh64_intdigest(str(key), self._seed) for key in keys], np.uint64)
+        sizes = np.diff(ends, prepend=0)
+        places = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+        return _mixed(np.repeat(first, sizes) + places.astype(np.uint64))
+
+    def _skips_any(self, numbers: np.ndarray, draws: np.ndarray) -> np.ndarray:
+        """Whether an occurrence skips a candidate of its word's remembered agenda."""
+        skips = np.zeros(len(numbers), dtype=bool)
+        for start in range(0, len(numbers), _WORDS_AT_ONCE):
+            part = numbers[start:start + _WORDS_AT_ONCE]
+            sizes = self._starts[part + 1] - self._starts[part]
+            owner = np.repeat(np.arange(start, start + len(part)), sizes)
+            places = np.arange(len(owner)) + np.repeat(
+                self._starts[part] - np.cumsum(sizes) + sizes, sizes)
+            skips[owner[self._skipped(draws[owner], self._candidates[places])]] = True
+        return skips
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the agendas of new words, given by length, without any skip."""
+        for start in range(0, len(words), _TOGETHER):
+            part = words[start:start + _TOGETHER]
+            ids, candidates, sizes = self._segment_all(part, np.zeros(len(part), np.uint64), 0)
+            self._numbers.update(zip(part, range(len(self._plain), len(self._plain) + len(part))))
+            self._plain += ids
+            self._candidates = np.concatenate([self._candidates, candidates])
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
+
+    def _skipped(self, draw, candidate, limit: int | None = None):
         """Whether a candidate is passed over. Takes numbers or unsigned 64-bit arrays."""
-        value = (merged << 32 | place) ^ self._keys[variant]
-        for _ in range(2):
-            value = (value ^ value >> 33) * 0xFF51AFD7ED558CCD & _64_BITS
-        return value >> 32 < self._limit
-
-    def _segment_together(self, words: list[str], variant: int) -> None:
+        return _mixed(candidate ^ draw) >> 32 < (self._limit if limit is None else limit)
+
+    def _segment_all(self, words: list[str], draws: np.ndarray,
+                     limit: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of every word (given by length), the candidates that came up, and how many."""
+        short = sum(len(word) <= _SHORT for word in words)
+        ids: list[bytes | None] = [None] * len(words)
+        tried = []
+        if short:
+            ids[:short], rows, candidates = self._segment_together(words[:short], draws[:short], limit)
+            tried.append((rows, candidates))
+        for place, own in enumerate(ids):
+            if own is None:
+                ids[place], candidates = self._segment(words[place], int(draws[place]), limit)
+                tried.append((np.full(len(candidates), place), np.array(candidates, np.uint64)))
+        rows, candidates = (np.concatenate(part) for part in zip(*tried))
+        return ids, candidates[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(words))
+
+    def _segment_together(self, words: list[str], draws: np.ndarray, limit: int):
         """Work off the agendas of many words at once, a candidate of each word at a time.
 
         Every row holds a word's symbols. The last column stands for what lies beyond either
-        end, so the place before the first symbol (-1) is that column as well.
+        end, so the place before the first symbol (-1) is that column as well. Words with a
+        character that is only part of longer pieces are left out (None).
         """
         sizes = np.fromiter(map(len, words), int, len(words))
         width = int(sizes[-1])
@@ -146,24 +192,24 @@ class MergeDropout:
         inside = np.arange(width + 1) < sizes[:, None]
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         symbols[inside] = self._characters[codes]
-        whole = (symbols != -1).sum(axis=1) == sizes
-        for place in np.flatnonzero(~whole):
-            self._known[variant][words[place]] = self._segment(words[place], variant)
-        words = [words[place] for place in np.flatnonzero(whole)]
-        symbols = symbols[whole]
-        before = np.tile(np.arange(-1, width), (len(words), 1))
+        whole = np.flatnonzero((symbols != -1).sum(axis=1) == sizes)
+        symbols, draws = symbols[whole], draws[whole]
+        before = np.tile(np.arange(-1, width), (len(whole), 1))
         after = before + 2
         merged = np.full(symbols.shape, -1)
         merged[:, :-1] = self._merge(symbols[:, :-1], symbols[:, 1:])
         scores = self._scores[merged]
-        rows = np.arange(len(words))
+        rows = np.arange(len(whole))
+        tried = [(rows[:0], draws[:0])]
         while len(rows):
             left = (scores if len(rows) == len(scores) else scores[rows]).argmax(axis=1)
             open_ = scores[rows, left] > -np.inf
             rows, left = rows[open_], left[open_]
             result = merged[rows, left]
             scores[rows, left] = -np.inf
-            kept = ~self._skipped(variant, result.astype(np.uint64), left.astype(np.uint64))
+            candidates = result.astype(np.uint64) << np.uint64(32) | left.astype(np.uint64)
+            tried.append((whole[rows], candidates))
+            kept = ~self._skipped(draws[rows], candidates, limit)
             row, left, result = rows[kept], left[kept], result[kept]
             right = after[row, left]
             beyond, ahead = after[row, right], before[row, left]
@@ -176,16 +222,18 @@ class MergeDropout:
             merged[row, place] = number
             scores[row, place] = self._scores[number]
         present = symbols != -1
-        ids = symbols[present].astype("<u4").tobytes()
+        together = symbols[present].astype("<u4").tobytes()
         ends = (4 * present.sum(axis=1).cumsum()).tolist()
-        known = self._known[variant]
-        known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *ends], ends))
+        ids: list[bytes | None] = [None] * len(words)
+        for place, start, end in zip(whole.tolist(), [0, *ends], ends):
+            ids[place] = together[start:end]
         for place in np.flatnonzero((symbols < -1).any(axis=1)):
             # Characters outside the vocabulary become bytes.
             found = []
             for number in symbols[place][present[place]].tolist():
                 found += [number] if number >= 0 else self._as_bytes(chr(-2 - number))
-            known[words[place]] = np.array(found, "<u4").tobytes()
+            ids[whole[place]] = np.array(found, "<u4").tobytes()
+        return ids, *(np.concatenate(part) for part in zip(*tried))
 
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of pieces gives, -1 for none."""
@@ -193,12 +241,14 @@ class MergeDropout:
         places = np.searchsorted(self._pairs, pairs)
         return np.where(self._pairs[places] == pairs, self._merged[places], -1)
 
-    def _segment(self, word: str, variant: int) -> bytes:
+    def _segment(self, word: str, draw: int, limit: int) -> tuple[bytes, list[int]]:
         """Merge the word's characters along an agenda of candidates, best score first and
-        leftmost among equals, passing over those that are skipped."""
+        leftmost among equals, passing over those that are skipped. Returns the ids and the
+        candidates that came up."""
         symbols: list[str | None] = list(word)
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
         agenda: list[tuple[float, int, str]] = []
+        tried = []
 
         def propose(left: int) -> None:
             if left >= 0 and after[left] < len(word):
@@ -212,8 +262,10 @@ class MergeDropout:
             _, left, merged = heapq.heappop(agenda)
             right = after[left]
             if (symbols[left] is None or right >= len(word)
-                    or symbols[left] + symbols[right] != merged
-                    or self._skipped(variant, self._ids[merged], left)):
+                    or symbols[left] + symbols[right] != merged):
+                continue
+            tried.append(self._ids[merged] << 32 | left)
+            if self._skipped(draw, tried[-1], limit):
                 continue
             symbols[left], symbols[right] = merged, None
             after[left] = after[right]
@@ -227,7 +279,7 @@ class MergeDropout:
                 ids.append(self._ids[symbol])
             elif symbol is not None:
                 ids += self._as_bytes(symbol)
-        return np.array(ids, "<u4").tobytes()
+        return np.array(ids, "<u4").tobytes(), tried
 
     def _as_bytes(self, character: str) -> list[int]:
         return [self._bytes[value] for value in character.replace(_LITERAL_MARK, _SPACE).encode()]
@@ -238,7 +290,7 @@ class MergeDropout:
 
 def encode_texts(table: DataFrame, model_file: str, dropout: float = 0.1,
                  seed: int = 0) -> DataFrame:
-    """Encode ``text`` of every row; ``doc_id`` keys the variants.
+    """Encode ``text`` of every row; its segmentation is drawn by ``doc_id`` and ``seed``.
 
     Returns ``doc_id``, ``token_ids`` (little-endian unsigned 32-bit) and ``n_tokens``. A null
     text has null ids, an empty one none. A null ``doc_id`` is a key like any other, repeated

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -37,10 +38,31 @@ def test_words_segmented_together_equal_single_agendas(dropout):
     words = sorted({f"▁{word}" for text in TEXTS for word in text.split(" ")}
                    | {"▁" * 9, "aaaaaaaaaaaa", "▁understandably", "▁00000000"}, key=len)
     short = [word for word in words if len(word) <= 32]
-    for variant in range(3):
-        encoder._segment_together(short, variant)
-        for word in short:
-            assert encoder._known[variant][word] == encoder._segment(word, variant), word
+    limit = int(dropout * 2 ** 32)
+    for start in (1, 2 ** 63):
+        draws = np.arange(start, start + len(short), dtype=np.uint64) * np.uint64(977)
+        found, candidates, sizes = encoder._segment_all(short, draws, limit)
+        alone = [encoder._segment(word, int(draw), limit) for word, draw in zip(short, draws)]
+        assert found == [ids for ids, _ in alone]
+        assert candidates.tolist() == [tried for _, own in alone for tried in own]
+        assert sizes.tolist() == [len(own) for _, own in alone]
+
+
+def test_remembered_agendas_change_nothing():
+    """Every word equals one whose agenda is worked off alone."""
+    encoder = MergeDropout(MODEL, 0.2, seed=4)
+    words = ["▁understandably", "▁segmentations", "▁a", "▁" + "long" * 20]
+    text = " ".join(word[1:] for word in words * 50)
+    draws = encoder._draws([7], np.array([200]))
+    expected = b"".join(encoder._segment(word, int(draw), encoder._limit)[0]
+                        for word, draw in zip(words * 50, draws))
+    assert encoder.encode(7, text) == expected
+
+
+def test_variety_grows_with_the_number_of_texts():
+    encoder = MergeDropout(MODEL, 0.1, seed=1)
+    text = "international understanding of complicated segmentations " * 5
+    assert len(set(encoder.encode_all(list(range(1000)), [text] * 1000))) > 900
 
 
 def test_seed_and_key_vary_the_segmentation():
