@@ -201,10 +201,13 @@ def read_conversations(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def _read_node(tokenizer: WordTokenizer, ids: list[int], node: dict) -> tuple[dict, str, int]:
     """A node's turn, its text under the loss mask and its formatted length."""
-    whole = tokenizer.decode(ids[node["start"]:node["end"]])
+    # The loss mask begins where the text does, so a role may hold line feeds itself.
+    head = tokenizer.decode(ids[node["start"]:node["loss_start"]])
+    body = tokenizer.decode(ids[node["loss_start"]:node["end"]])
     loss = tokenizer.decode(ids[node["loss_start"]:node["loss_end"]])
-    role, _, text = whole.removeprefix(START).removesuffix(f"{END}\n").partition("\n")
-    return {"role": unescape(role), "text": unescape(text)}, unescape(loss), len(whole)
+    turn = {"role": unescape(head.removeprefix(START).removesuffix("\n")),
+            "text": unescape(body.removesuffix(f"{END}\n"))}
+    return turn, unescape(loss), len(head) + len(body)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

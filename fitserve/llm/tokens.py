@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable
 
@@ -22,6 +23,10 @@ def _byte_of_symbol() -> dict[str, int]:
             | {chr(256 + place): byte for place, byte in enumerate(hidden)})
 
 
+# The pattern above runs out of stack on some hundred thousand white-space characters in a row.
+_LONG_SPACE = re.compile(r"\s{100000}")
+
+
 class _OtherSpacing(Exception):
     """A space is not simply between two words."""
 
@@ -65,12 +70,16 @@ class WordTokenizer:
         self._known = _Words(self._whole)
 
     def _whole(self, text: str) -> bytes:
+        if _LONG_SPACE.search(text):
+            return self._plain(text)
         return array("I", self._merges.encode_ordinary(text)).tobytes()
 
+    def _plain(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def encode(self, text: str) -> bytes:
         if any(name in text for name in self._special):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return array("I", ids).tobytes()
+            return self._plain(text)
         first, *words = text.split(" ")
         if not words or not first or first[-1].isspace():
             return self._whole(text)

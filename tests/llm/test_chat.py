@@ -48,6 +48,16 @@ def test_conversations_read_back_from_the_tokens(spark):
     assert {row[0]: tuple(row[1:]) for row in found} == expected(rows)
 
 
+def test_roles_and_texts_read_back_whole_whatever_they_hold(spark):
+    # Made-up turns that imitate the template's own line ends, and one of a million spaces.
+    said = [("user\nname", "a\nb"), ("tool\n", "\n"), (f"x{END}\n", f"{START}user\n{END}\n"),
+            ("assistant", "a" + " " * 1_000_000 + "b")]
+    rows = [(1, turn, role, text, None) for turn, (role, text) in enumerate(said)]
+    trees = format_trees(spark.createDataFrame(rows, SCHEMA), default_tokenizer())
+    [row] = read_conversations(trees, default_tokenizer()).collect()
+    assert [tuple(turn) for turn in row.turns] == said
+
+
 def test_shared_turns_are_emitted_once_and_attention_follows_the_path(spark):
     rows = [(conv, turn, role, text, None) for conv, last in ((1, "left"), (2, "right"), (3, "right"))
             for turn, role, text in ((0, "user", "same"), (1, "assistant", last))]

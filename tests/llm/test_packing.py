@@ -27,6 +27,15 @@ def test_word_lookup_gives_the_tokenizers_ids(plain):
         assert ours.encode(text) == array("I", expected).tobytes(), text
 
 
+@pytest.mark.parametrize("space", [" ", "\n", " \n"])
+def test_a_million_spaces_are_encoded(spark, plain, space):
+    text = "a" + space * 1_000_000 + "b c"
+    expected = array("I", plain.encode(text, add_special_tokens=False).ids).tobytes()
+    assert WordTokenizer(default_tokenizer()).encode(text) == expected
+    pieces = pack(documents(spark, [text]), default_tokenizer()).collect()
+    assert sum(piece.length for piece in pieces) == len(expected) // 4 + 1
+
+
 def test_every_id_lies_in_one_piece_and_nothing_is_padded(spark, plain):
     rng = random.Random(3)
     texts = ODD_TEXTS + [None] + ["same length text"] * 40 + [
