@@ -1,16 +1,17 @@
-"""Jobs over the news export: the scale factors of the popularity model and the
-scaled feature table."""
+"""Jobs over the news export: the scale factors of the popularity model, the scaled
+feature table, and how often articles are shared by channel and weekday."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitserve import workspace
 from fitserve.operators import models
 from fitserve.operators.prepare import strip_names
+from fitserve.operators.quantiles import quantiles
 from fitserve.schema import NEWS_TARGET, NEWS_URL
 from fitserve.sources.tables import NEWS_ARTICLES, read_table
 
@@ -54,3 +55,40 @@ def scale_news_features(spark: SparkSession, tables_dir: str,
     models.save_model(fitted, model_path or workspace.work_path(spark, "models", "news_feature_scaler"))
     return fitted.transform(typed).select(
         NEWS_URL, vector_to_array(F.col(models.SCALED_COL)).alias("scaled"))
+
+
+def _flagged(df: DataFrame, prefix: str) -> Column:
+    """Name endings of the columns with this prefix that equal 1, ``none`` without any."""
+    names = F.filter(F.array(*[F.when(F.col(name) == 1, name.removeprefix(prefix))
+                               for name in df.columns if name.startswith(prefix)]),
+                     lambda name: name.isNotNull())
+    return F.when(F.size(names) > 0, names).otherwise(F.array(F.lit("none")))
+
+
+def shares_by_channel_and_weekday(articles: DataFrame) -> DataFrame:
+    """How often articles are shared, by channel and weekday: articles, median_shares (the least
+    value that half of them do not exceed) and mean_log_shares, the scale the model predicts.
+
+    An article of several channels counts in each. One that was crawled again counts once, with its
+    highest shares; articles without url are told apart. Negative share counts are left out.
+    """
+    group = ["channel", "weekday"]
+    rows = (articles.where(F.col(NEWS_TARGET) >= 0)
+            .select(NEWS_URL, F.col(NEWS_TARGET).alias("shares"),
+                    F.explode(_flagged(articles, "data_channel_is_")).alias("channel"),
+                    _flagged(articles, "weekday_is_").alias("weekdays"))
+            .select(NEWS_URL, "shares", "channel", F.explode("weekdays").alias("weekday")))
+    crawled = (rows.where(F.col(NEWS_URL).isNotNull()).groupBy(*group, NEWS_URL)
+               .agg(F.max("shares").alias("shares")).select(*group, "shares"))
+    counted = crawled.unionByName(rows.where(F.col(NEWS_URL).isNull()).select(*group, "shares"))
+    means = counted.groupBy(*group).agg(F.count(F.lit(1)).alias("articles"),
+                                        F.avg(F.log1p("shares")).alias("mean_log_shares"))
+    medians = quantiles(counted.withColumn("shares", F.col("shares").cast("double")), group,
+                        "shares", (50,))
+    return means.join(medians, group).select(
+        *group, "articles", F.col("p50").cast("int").alias("median_shares"), "mean_log_shares")
+
+
+def news_shares_by_channel_and_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`shares_by_channel_and_weekday` of the whole ``news_articles`` table."""
+    return shares_by_channel_and_weekday(_news(spark, tables_dir)[0])

@@ -88,6 +88,68 @@ def reply_delays(requests: DataFrame, replies: DataFrame) -> DataFrame:
                           .alias("delay"))
 
 
+def next_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """``requests`` with ``next_reply``, the time of the first reply to their id and model that is
+    not before them, null without one.
+
+    As in :func:`reply_delays`, the records of one id are matched hour by hour.
+    """
+    def by_hour(records: DataFrame) -> DataFrame:
+        return records.withColumn("hour", F.floor(F.unix_seconds("timestamp") / 3600))
+
+    key = ["request_id", "model"]
+    answered = by_hour(protocol.decode_requests(replies, (), ("timestamp",))
+                       .select(*key, "timestamp", F.col("timestamp").alias("replied")).distinct())
+    records = by_hour(requests).unionByName(answered, allowMissingColumns=True)
+    later = Window.partitionBy(*key).orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    inherited = answered.groupBy(*key, "hour").agg(F.min("replied").alias("first")).unionByName(
+        by_hour(requests).select(*key, "hour").distinct(), allowMissingColumns=True)
+    inherited = inherited.groupBy(*key, "hour").agg(F.min("first").alias("first")).select(
+        *key, "hour", F.min("first").over(later).alias("inherited"))
+    from_now = Window.partitionBy(*key, "hour").orderBy("timestamp").rangeBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    return (records.withColumn("next", F.min("replied").over(from_now)).where("replied is null")
+            .join(inherited, [*key, "hour"], "left")
+            .select(*requests.columns, F.coalesce("next", "inherited").alias("next_reply")))
+
+
+def find_outages(requests: DataFrame, replies: DataFrame, models: list[registry.RegisteredModel],
+                 patience: int = 600, least: int = 5) -> DataFrame:
+    """Spells in which a model left at least ``least`` valid requests in a row without a reply for
+    more than ``patience`` seconds: model, first and last request time, requests and how many of
+    them never got a reply.
+
+    A model's requests are numbered hour by hour, so no task holds all requests of one model.
+    """
+    valid = (protocol.decode_requests(requests, registry.all_features(models), (*PLACE, "timestamp"))
+             .where(registry.outcome(models) == registry.ANSWERED)
+             .select(*PLACE, "timestamp", "request_id", "model").dropDuplicates([*PLACE]))
+    waited = F.unix_micros("next_reply") - F.unix_micros("timestamp")
+    in_time = F.coalesce(waited <= patience * 1_000_000, F.lit(False)).cast("long")
+    judged = (next_replies(valid, replies).withColumn("in_time", in_time)
+              .withColumn("hour", F.floor(F.unix_seconds("timestamp") / 3600)))
+    # Late requests with the same number of punctual ones before them are one spell.
+    hours = Window.partitionBy("model").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = judged.groupBy("model", "hour").agg(F.sum("in_time").alias("punctual")).select(
+        "model", "hour", F.coalesce(F.sum("punctual").over(hours), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("model", "hour").orderBy("timestamp", *PLACE).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (judged.withColumn("within", F.sum("in_time").over(so_far)).where("in_time = 0")
+            .join(before, ["model", "hour"])
+            .groupBy("model", (F.col("before") + F.col("within")).alias("spell"))
+            .agg(F.min("timestamp").alias("first_request"), F.max("timestamp").alias("last_request"),
+                 F.count(F.lit(1)).alias("requests"),
+                 F.count_if(F.col("next_reply").isNull()).alias("unanswered"))
+            .where(F.col("requests") >= least).drop("spell"))
+
+
+def find_serving_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`find_outages` of all serving models over the whole request and reply logs."""
+    return find_outages(read_spread(spark, tables_dir, REQUEST_LOG),
+                        read_spread(spark, tables_dir, REPLY_LOG),
+                        registry.registered_models(read_table(spark, tables_dir, MODEL_REGISTRY)))
+
+
 def reply_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long requests waited for their reply, per model: replies, those without a request,
     and the least, median, 95% and longest delay in seconds."""

@@ -130,3 +130,32 @@ def test_drift_without_serving_models(spark, sf001):
     nothing = traffic.input_drift(log, [], {})
     assert nothing.count() == 0
     assert nothing.dtypes == traffic.serving_drift_report(spark, sf001).dtypes
+
+
+def test_serving_outages(spark, tables):
+    serving = {m.model_name: m.features for m in read(spark, tables, "model_registry")
+               if m.status == "serving"}
+    replied = defaultdict(list)
+    for reply in read(spark, tables, "reply_log"):
+        replied[lenient_json.decode(reply.value, ())[1:3]].append(reply.timestamp)
+    valid = defaultdict(set)
+    for r in read(spark, tables, "request_log"):
+        _, request_id, model, _ = lenient_json.decode(r.value, ())
+        if model in serving and request_id is not None and None not in lenient_json.decode(
+                r.value, serving[model])[3].values():
+            valid[model].add((r.timestamp, r.topic, r.partition, r.offset, request_id))
+    expected = []
+    for model, records in valid.items():
+        spell = []
+        for time, *_, request_id in [*sorted(records), (None, None)]:
+            waits = [(t - time).total_seconds() for t in replied[request_id, model] if t >= time
+                     ] if time else [0]
+            if waits and min(waits) <= 600:
+                if len(spell) >= 5:
+                    expected.append((model, spell[0][0], spell[-1][0], len(spell),
+                                     sum(not answered for _, answered in spell)))
+                spell = []
+            else:
+                spell.append((time, bool(waits)))
+    found = traffic.find_serving_outages(spark, tables).collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
