@@ -9,15 +9,17 @@ the likeliest labelling of a page is found by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html import unescape
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitserve.llm.markup import TAG, decode, end_tag
+
 # Elements that stay within a line of text; all others end the block before them.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
@@ -39,57 +41,121 @@ SIBLINGS = {name: group for group in (
 # Lists and tables hold their own items: an end tag left out is not looked for beyond them.
 SCOPES = frozenset("ul ol dl table body article section div aside nav header footer main".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-                  r"|</([a-zA-Z][^\s>]*)[^>]*>|<[!?][^>]*>", re.DOTALL)
+# Elements nested deeper than this lend their names to no block.
+DEEPEST = 100
+
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACES = re.compile(r"\s+")
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element: its name, the words of its class, id and role, and what it lies within.
+
+    ``marks`` are the features that it and the elements around it give to a block. Elements that
+    add none share the set of the one around them.
+    """
+
+    name: str
+    words: tuple[str, ...]
+    marks: frozenset[str]
+
+
 @dataclass
 class Block:
-    """A leaf block: its text, the elements around it, outermost first, and its linked part."""
+    """A leaf block: its text, the innermost element around it, if any, and its linked part."""
 
     text: str
-    elements: list[tuple[str, tuple[str, ...]]]
+    element: Element | None
     linked: int
 
 
+class _OpenElements:
+    """The elements open at a place of the page, outermost first."""
+
+    def __init__(self) -> None:
+        self._stack: list[Element] = []
+        self._blocks: list[Element] = []
+        self.counts: Counter[str] = Counter()
+
+    @property
+    def block(self) -> Element | None:
+        """The innermost element that isn't a part of a line."""
+        return self._blocks[-1] if self._blocks else None
+
+    def open(self, name: str, words: tuple[str, ...]) -> None:
+        marks = self.block.marks if self.block else frozenset()
+        if name in INLINE:
+            self._stack.append(Element(name, words, marks))
+        else:
+            own = {f"in {name}", *(f"named {word}" for word in words)}
+            if len(self._blocks) < DEEPEST and not own <= marks:
+                marks |= own
+            self._stack.append(Element(name, words, marks))
+            self._blocks.append(self._stack[-1])
+        self.counts[name] += 1
+
+    def close(self, name: str) -> None:
+        """Close the innermost element ``name`` and all within it; without one, do nothing."""
+        if self.counts[name]:
+            while self._pop() != name:
+                pass
+
+    def close_siblings(self, opened: str) -> None:
+        """End an open paragraph before any block, and an open item before the next one."""
+        group = SIBLINGS.get(opened, frozenset()) | {"p"}
+        if not any(self.counts[name] for name in group):
+            return
+        for element in reversed(self._stack):
+            if element.name in group:
+                self.close(element.name)
+                return
+            if element.name in SCOPES:
+                return
+
+    def _pop(self) -> str:
+        name = self._stack.pop().name
+        if name not in INLINE:
+            self._blocks.pop()
+        self.counts[name] -= 1
+        return name
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty leaf blocks of a page in page order.
 
     Character references are decoded and white space within a block becomes one space. Broken
-    markup is read as far as it goes.
+    markup is read as browsers read it.
     """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    around = _OpenElements()
     pieces: list[str] = []
     unended: set[str] = set()
     linked, at = 0, 0
 
     def add(text: str) -> None:
         nonlocal linked
-        text = unescape(text)
+        text = decode(text)
         pieces.append(text)
-        if any(name == "a" for name, _ in stack):
+        if around.counts["a"]:
             linked += len(text.strip())
 
     def flush() -> None:
         nonlocal linked
         text = _SPACES.sub(" ", "".join(pieces)).strip()
         if text:
-            found.append(Block(text, [item for item in stack if item[0] not in INLINE], linked))
+            found.append(Block(text, around.block, linked))
         pieces.clear()
         linked = 0
 
-    while tag := _TAG.search(html, at):
+    while tag := TAG.search(html, at):
         if tag.start() > at:
             add(html[at:tag.start()])
         at = tag.end()
         opened, closed = (tag[1] or "").lower(), (tag[3] or "").lower()
         if opened in HIDDEN and not tag[2].endswith("/"):
-            end = None if opened in unended else re.compile(
-                f"</{re.escape(opened)}[^>]*>", re.IGNORECASE).search(html, at)
+            end = None if opened in unended else end_tag(opened).search(html, at)
             if end:
                 at = end.end()
             elif opened in RAW:
@@ -99,17 +165,15 @@ def blocks(html: str) -> list[Block]:
         elif opened:
             if opened not in INLINE:
                 flush()
-                _end_siblings(stack, opened)
+                around.close_siblings(opened)
             elif opened == "br":
                 pieces.append(" ")
             if opened not in VOID:
-                stack.append((opened, _names(tag[2])))
+                around.open(opened, _names(tag[2]))
         elif closed:
             if closed not in INLINE:
                 flush()
-            places = [place for place, (name, _) in enumerate(stack) if name == closed]
-            if places:
-                del stack[places[-1]:]
+            around.close(closed)
     add(html[at:])
     flush()
     return found
@@ -121,25 +185,13 @@ def _names(attributes: str) -> tuple[str, ...]:
                  for word in _WORD.findall(" ".join(found)))
 
 
-def _end_siblings(stack: list[tuple[str, tuple[str, ...]]], opened: str) -> None:
-    """End an open paragraph before any block, and an open item before the next one."""
-    group = SIBLINGS.get(opened, frozenset()) | {"p"}
-    for place in range(len(stack) - 1, -1, -1):
-        if stack[place][0] in group:
-            del stack[place:]
-            return
-        if stack[place][0] in SCOPES:
-            return
-
-
 def features(page: list[Block]) -> list[set[str]]:
     """What the labels of a page's blocks depend on, besides each other."""
     listed = []
     for place, block in enumerate(page):
-        found = {f"in {name}" for name, _ in block.elements}
-        found |= {f"named {word}" for _, words in block.elements for word in words}
-        if block.elements:
-            found.add(f"own {block.elements[-1][0]}")
+        found = set(block.element.marks) if block.element else set()
+        if block.element:
+            found.add(f"own {block.element.name}")
         size = len(block.text)
         found.add(f"size {min(size.bit_length(), 10)}")
         found.add(f"linked {round(4 * min(block.linked, size) / size)}")

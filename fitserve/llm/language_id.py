@@ -11,7 +11,6 @@ are grouped aggregations of the text's own verdicts.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -21,12 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from fitserve.llm.markup import visible_text
 from fitserve.sources.tables import read_table
 from fitserve.workspace import staged
 
 UNKNOWN = "und"
 _BUCKET_BITS = 17
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
 
 
 def trigram_buckets(text: str) -> np.ndarray:
@@ -131,11 +130,6 @@ def fit(labelled: DataFrame, per_language: int = 300, least_texts: int = 3,
                          if len(found) >= fewest}, least_texts)
 
 
-def visible_text(html: str) -> str:
-    """The words of a page without its markup, scripts and styles."""
-    return _HIDDEN.sub(" ", html)
-
-
 def _text_verdicts(table: DataFrame, model: TrigramModel, markup: bool) -> DataFrame:
     """``table`` with its text replaced by ``likelihoods``, one per language."""
     schema = table.drop("text").schema.add("likelihoods", ArrayType(DoubleType()))

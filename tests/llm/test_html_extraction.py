@@ -1,10 +1,12 @@
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
 
 from fitserve.llm.html_extraction import (BlockField, _expectations, blocks, features, fit, main_text)
+from fitserve.llm.markup import visible_text
 
 PAGES = "page_id long, url string, html string, text string"
 
@@ -41,7 +43,8 @@ def test_leaf_blocks_of_broken_markup():
     page = blocks(html)
     assert [block.text for block in page] == [
         "lead", "One & two three four", "five", "a", "b <c", "x", "y", "z < 3 end"]
-    assert page[7].elements[-1] == ("p", ("big", "note", "x"))
+    assert (page[7].element.name, page[7].element.words) == ("p", ("big", "note", "x"))
+    assert page[3].element.marks == {"in ul", "in li"}
     assert blocks("") == [] == blocks("<p> &nbsp; </p><script>open")
 
 
@@ -51,6 +54,29 @@ def test_text_after_an_unclosed_element_stays(name):
     assert [block.text for block in page] == ["one two", "three", "four"]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p title=it's>Hello world</p><p>I don't stop</p><p>end</p>", ["Hello world", "I don't stop", "end"]),
+    ('<p class="a"">Hello world</p>', ["Hello world"]),
+    ("<p a='>' b = \">\" c=/>one</p ' x='>'>two", ["one", "two"]),
+    ('<p>one<a href="x>two</a><p>three', ["onetwo", "three"]),
+    ("<p>one<!-->two<!--->three<!-- > --!>four<?no x>five</ no>six<p", ["onetwothreefourfivesix"]),
+    ("<p>one &#0000065;&#" + "9" * 5000 + ";&#" + "0" * 5000 + "66; &eacute", ["one A\ufffdB é"]),
+    ("<svg>no</svgs></svg >one<script>no</scripts></SCRIPT/>two", ["onetwo"])])
+def test_tags_are_read_as_browsers_do(html, texts):
+    assert [block.text for block in blocks(html)] == texts
+
+
+@pytest.mark.parametrize("part", [
+    "<a ", "<div>x", "<div class=c{}>x", "<b>", "<b><p>x", "</p ", "</svg ", "<svg>", "<svg </svg ", "<script ",
+    "<!--", "<a b='", '<a b="\'', "<li>x<ul>", "&#1", "<", "<p =", "<a b  "])
+def test_long_broken_pages_take_seconds(part):
+    html = "".join(part.format(number) for number in range(1_000_000 // len(part)))
+    start = time.process_time()
+    features(blocks(html))
+    visible_text(html)
+    assert time.process_time() - start < 20
+
+
 def test_formulas_are_text():
     page = blocks("<p>Let <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mi>n</mi></msup></math> hold.")
     assert [block.text for block in page] == ["Let x=2n hold."]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitserve.llm.language_id import UNKNOWN, fit, identify, keep_known_languages
+from fitserve.llm.markup import visible_text
 from tests.llm.rows import DOCUMENTS, documents
 
 # Two invented languages: words made of different syllables.
@@ -46,6 +47,10 @@ def test_markup_is_not_text(spark, labelled):
     assert row.language == "aa"
 
 
+def test_character_references_are_letters():
+    assert visible_text("<p title='a>b'>d&eacute;j&#224;<script>x</script><style>y").split() == ["déjà"]
+
+
 def test_only_unknown_languages_are_rejected(spark, labelled):
     other = documents(spark, {500: "Привет, как твои дела сегодня вечером", None: "kato"}, "aa")
     kept = keep_known_languages(labelled.unionByName(other))
