@@ -52,12 +52,12 @@ def run_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex}")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written once as Parquet to a new folder of the shared one and read back.
 
     Later steps start from these files: nothing upstream is computed twice, and a lost
-    executor costs only the tasks it ran.
+    executor costs only the tasks it ran. ``options`` are those of Spark's Parquet writer.
     """
     path = run_path(df.sparkSession, "staged", name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
