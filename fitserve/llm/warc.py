@@ -263,7 +263,7 @@ def read_warc(spark: SparkSession, folder: str, payload_bytes_at_once: int = 1 <
     of records from the file's start reaches are not records, nor is one that the file's end cuts
     short. A folder without records gives no rows.
     """
-    pieces = staged(_pieces(spark, folder), "archive_pieces")
+    pieces = staged(_pieces(spark, folder), "archive_pieces", compression="zstd")
     size = F.octet_length("data") + len(_BREAK)
     before = Window.partitionBy("file").orderBy("range")
     ranges = staged(pieces.groupBy("file", "range").agg(F.sum(size).alias("bytes")).select(
