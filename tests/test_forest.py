@@ -1,12 +1,13 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from fitserve.operators import models
-from fitserve.operators.forest import ForestGrower
+from fitserve.operators.forest import ForestGrower, grow_tree
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,37 @@ def test_large_forests_grow_in_parts_and_have_all_trees(spark, rows, monkeypatch
     assert len({str(tree) for tree in model.trees["value"].to_pylist()}) == 7
     models.save_model(PipelineModel([model]), f"{scratch_dir}/model")
     assert predictions(models.load_model(f"{scratch_dir}/model"), rows) == predictions(model, rows)
+
+
+def test_deep_forests_share_only_their_first_levels(spark, monkeypatch):
+    rng = random.Random(5)
+    made = [(i, rng.random(), rng.random(), rng.random()) for i in range(3000)]
+    table = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(spark.createDataFrame(
+        [(i, a, b, c, 9 * a + (5 if b > 0.3 else 0) + 3 * a * c) for i, a, b, c in made],
+        "id int, a double, b double, c double, y double").repartition(3, "id")).cache()
+    deep = RandomForestRegressor(labelCol="y", numTrees=12, maxDepth=10, subsamplingRate=0.8, seed=42)
+
+    def error(found):
+        return np.mean([(found[i] - 9 * a - (5 if b > 0.3 else 0) - 3 * a * c) ** 2 for i, a, b, c in made])
+
+    expected = error(predictions(deep.fit(table), table))
+    levels = []
+    fit = RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit",
+                        lambda self, *args: levels.append(self.getMaxDepth()) or fit(self, *args))
+    model = ForestGrower(deep, nodes_at_once=5000).fit(table)
+    assert levels == [4]
+    assert model.trees["tree"].to_pylist() == list(range(12))
+    assert min(map(len, model.trees["value"].to_pylist())) > 2 ** 8
+    assert error(predictions(model, table)) < 1.3 * expected
+    assert ForestGrower(deep, nodes_at_once=5000).fit(table).trees == model.trees
+
+
+def test_a_tree_takes_the_best_splits():
+    rows = np.array([(1, 2, (0, 1)), (4, 1, (1, 1)), (9, 1, (2, 1)), (9, 3, (2, 0))],
+                    [("y", "f8"), ("weight", "u1"), ("bins", "u1", (2,))])
+    feature, value, left, right = grow_tree(rows, [np.array([0.5, 7.0]), np.array([3.0])], 5, 2, 1, 0.0,
+                                            np.random.default_rng(0))
+    assert value.tolist() == pytest.approx([7, 0.5, 9, 1, 4])
+    assert feature[:2].tolist() == [0, 0]
+    assert (left.tolist(), right.tolist()) == ([1, 3, 2, 3, 4], [2, 4, 2, 3, 4])
