@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fitserve import workspace
 from fitserve.functions.split import TEST, TRAIN
 from fitserve.operators import metrics, models
+from fitserve.operators.forest import ForestGrower
 from fitserve.plans import training
 from fitserve.schema import MIX_CLASS, MIX_FEATURES, MIX_KEY, MIX_TARGET
 from fitserve.sources.tables import MIX_TESTS, read_table
@@ -36,7 +37,7 @@ def tune_regressor(tests: DataFrame, model_path: str | None = None, depths: Sequ
     prepared = training.persisted(prepared.withColumn("fold", fold), counts["clean_rows"])
     forest = models.estimator("regression", "rf", MIX_TARGET, **{"numTrees": 100, **(params or {})})
     search = CrossValidator(
-        estimator=Pipeline(stages=[models.assembler(MIX_FEATURES, "keep"), forest]),
+        estimator=Pipeline(stages=[models.assembler(MIX_FEATURES, "keep"), ForestGrower(forest)]),
         estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, sorted(depths)).build(),
         evaluator=RegressionEvaluator(labelCol=MIX_TARGET), numFolds=folds, foldCol="fold")
     try:

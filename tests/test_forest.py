@@ -83,3 +83,11 @@ def test_a_tree_takes_the_best_splits():
     assert value.tolist() == pytest.approx([7, 0.5, 9, 1, 4])
     assert feature[:2].tolist() == [0, 0]
     assert (left.tolist(), right.tolist()) == ([1, 3, 2, 3, 4], [2, 4, 2, 3, 4])
+
+
+def test_searches_can_set_parameters_of_the_forest(rows):
+    described = forest()
+    grower = ForestGrower(described).copy({described.maxDepth: 2, described.numTrees: 3})
+    model = grower.fit(known(rows))
+    assert (model.getMaxDepth(), len(model.trees), described.getMaxDepth()) == (2, 3, 6)
+    assert max(map(len, model.trees["value"].to_pylist())) <= 7
