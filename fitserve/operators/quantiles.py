@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitserve import workspace
+
 
 def quantiles(values: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int] = (5, 50, 95),
               bins: int = 1000) -> DataFrame:
@@ -15,11 +17,12 @@ def quantiles(values: DataFrame, keys: Sequence[str], value: str, percents: Sequ
     A quantile is the least value that at least so many percent of the group's values do not
     exceed. Nulls and NaN do not count, infinity does; keys must not be null. Equal values are
     counted before they move, and a group is cut into bins by value, of which only those that
-    hold a wanted quantile are sorted, so no task sorts a whole group.
+    hold a wanted quantile are sorted, so no task sorts a whole group. The counts are read several
+    times, so they are written once; what makes ``values`` runs once.
     """
     v = F.col(value)
-    counts = (values.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_n")))
+    counts = workspace.staged(values.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, value)
+                              .agg(F.count(F.lit(1)).alias("_n")), "value_counts")
     finite = F.when(F.abs(v) != float("inf"), v)
     groups = counts.groupBy(*keys).agg(
         F.min(v).alias("min"), F.max(v).alias("max"), F.sum("_n").alias("_total"),

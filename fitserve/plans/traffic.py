@@ -191,7 +191,8 @@ def input_drift(requests: DataFrame, models: list[registry.RegisteredModel],
 
     ``training`` gives the training rows of each model by name; models may share a table.
     ``outside`` counts requested values beyond the training range, and NaN. Without models there
-    are no rows.
+    are no rows. Decoded requests and training ranges are written before they are compared: each
+    is used several times, and one plan of all steps would take much of the driver's memory.
     """
     if not models:
         return requests.sparkSession.createDataFrame([], _DRIFT_SCHEMA)
@@ -200,8 +201,11 @@ def input_drift(requests: DataFrame, models: list[registry.RegisteredModel],
         features = F.when(F.col("model") == model.name, _named(model.features)).otherwise(features)
     decoded = protocol.decode_requests(requests, registry.all_features(models), ("timestamp",))
     keys = ["model", "day", "feature"]
-    served = decoded.where(F.col("model").isin([model.name for model in models]))
-    asked = _long(served.withColumn("day", utc_day("timestamp")), ["model", "day"], features)
+    served = workspace.staged(
+        decoded.where(F.col("model").isin([model.name for model in models]))
+        .select("model", utc_day("timestamp").alias("day"), *registry.all_features(models)),
+        "served_requests")
+    asked = _long(served, ["model", "day"], features)
     # Each table is profiled once, for all features that its models take.
     tables: dict[int, list[registry.RegisteredModel]] = {}
     for model in models:
@@ -216,7 +220,7 @@ def input_drift(requests: DataFrame, models: list[registry.RegisteredModel],
             F.array_contains("own", F.col("feature"))).drop("own")
         ranges = profile if ranges is None else ranges.unionByName(profile)
     # One row per model and feature of the registry.
-    ranges = F.broadcast(ranges)
+    ranges = F.broadcast(workspace.staged(ranges, "training_ranges"))
     value = F.col("value")
     beyond = F.isnan(value) | (value < F.col("train_min")) | (value > F.col("train_max"))
     counts = (asked.join(ranges.select("model", "feature", "train_min", "train_max"),

@@ -1,11 +1,14 @@
 import json
 import math
 from collections import defaultdict
+from datetime import UTC, datetime
 
 import pytest
 
 from fitserve.operators.quantiles import quantiles
+from fitserve.operators.registry import RegisteredModel
 from fitserve.plans import requests, traffic
+from fitserve.sources.streams import RECORD_SCHEMA
 from tests import lenient_json
 
 
@@ -132,6 +135,22 @@ def test_drift_without_serving_models(spark, sf001):
     assert nothing.dtypes == traffic.serving_drift_report(spark, sf001).dtypes
 
 
+def write_log(spark, folder, name, **payload):
+    """Three records, made up for the tests, as the log ``name`` in ``folder``."""
+    value = json.dumps({"request_id": "a", "model": "m", "payload": payload}).encode()
+    records = [(b"a", value, name, 0, i, datetime(2026, 1, 1, 0, 0, i, tzinfo=UTC), 0) for i in range(3)]
+    spark.createDataFrame(records, RECORD_SCHEMA).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_drift_report_decodes_requests_once(spark, scratch_dir):
+    write_log(spark, scratch_dir, "request_log", x=3.0)
+    model = RegisteredModel("m", "regression", "lr", "y", ("x",), "serving", None)
+    report = traffic.input_drift(spark.read.parquet(f"{scratch_dir}/request_log.parquet"), [model],
+                                 {"m": spark.createDataFrame([(1.0,), (2.0,)], "x double")})
+    assert [(row.requests, row.outside, row.request_median) for row in report.collect()] == [(3, 3, 3.0)]
+    assert not any(scratch_dir in path for path in report.inputFiles())
+
+
 def test_serving_outages(spark, tables):
     serving = {m.model_name: m.features for m in read(spark, tables, "model_registry")
                if m.status == "serving"}
