@@ -153,8 +153,8 @@ def find_serving_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reply_latency_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long requests waited for their reply, per model: replies, those without a request,
     and the least, median, 95% and longest delay in seconds."""
-    delays = reply_delays(read_spread(spark, tables_dir, REQUEST_LOG),
-                          read_spread(spark, tables_dir, REPLY_LOG))
+    delays = workspace.staged(reply_delays(read_spread(spark, tables_dir, REQUEST_LOG),
+                                           read_spread(spark, tables_dir, REPLY_LOG)), "reply_delays")
     counts = delays.groupBy("model").agg(
         F.count(F.lit(1)).alias("replies"), F.count_if(F.col("delay").isNull()).alias("unmatched"))
     return (counts.join(quantiles(delays, ["model"], "delay", (50, 95)), "model", "left")

@@ -151,6 +151,14 @@ def test_drift_report_decodes_requests_once(spark, scratch_dir):
     assert not any(scratch_dir in path for path in report.inputFiles())
 
 
+def test_latency_profile_matches_replies_once(spark, scratch_dir):
+    write_log(spark, scratch_dir, "request_log")
+    write_log(spark, scratch_dir, "reply_log")
+    profile = traffic.reply_latency_profile(spark, scratch_dir)
+    assert [tuple(row) for row in profile.collect()] == [("m", 3, 0, 0.0, 0.0, 0.0, 0.0)]
+    assert not any(scratch_dir in path for path in profile.inputFiles())
+
+
 def test_serving_outages(spark, tables):
     serving = {m.model_name: m.features for m in read(spark, tables, "model_registry")
                if m.status == "serving"}
