@@ -146,6 +146,12 @@ def test_partitions_follow_the_number_of_rows_alone(spark):
     table.unpersist()
 
 
+def test_only_forests_cache_the_nodes_of_rows(spark):
+    cached = {name: models.estimator("regression", name, "y").getCacheNodeIds()
+              for name in ("rf", "gbt", "gbt_alt")}
+    assert cached == {"rf": True, "gbt": False, "gbt_alt": False}
+
+
 def test_preview_scores_only_the_rows_it_shows(spark, sf001, scratch_dir):
     tests = spark.read.parquet(f"{sf001}/mix_tests.parquet")
     training.train_regressor(tests, "rf", f"{scratch_dir}/rf", params=SMALL_FOREST)
