@@ -3,11 +3,13 @@ import random
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 
 from fitserve.operators import models
-from fitserve.operators.forest import ForestGrower, grow_tree
+from fitserve.operators.forest import ForestGrower, _pruned, grow_tree
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +93,47 @@ def test_searches_can_set_parameters_of_the_forest(rows):
     model = grower.fit(known(rows))
     assert (model.getMaxDepth(), len(model.trees), described.getMaxDepth()) == (2, 3, 6)
     assert max(map(len, model.trees["value"].to_pylist())) <= 7
+
+
+def shares(model, rows):
+    found = model.transform(rows).select("id", "prediction", vector_to_array("probability"),
+                                         vector_to_array("rawPrediction"))
+    return {i: [own, *probability, *votes] for i, own, probability, votes in found.collect()}
+
+
+def test_classification_forests_predict_what_their_trees_vote_for(rows):
+    table = rows.selectExpr("*", "floor(y) % 3 + 0.0D as kind")
+    small = RandomForestClassifier(labelCol="kind", numTrees=7, maxDepth=5, seed=42)
+    expected, found = shares(small.fit(known(table)), table), shares(ForestGrower(small).fit(known(table)), table)
+    assert all(found[i] == pytest.approx(own, rel=1e-12) for i, own in expected.items())
+
+
+def test_deep_classification_forests_grow_in_tasks(spark, monkeypatch, scratch_dir):
+    rng = random.Random(5)
+    made = [(i, rng.random(), rng.random(), rng.choice([1.0, 3.0, 90.0])) for i in range(3000)]
+    kinds = {i: float((a > 0.9) + 2 * (b * c > 1)) for i, a, b, c in made}
+    table = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(spark.createDataFrame(
+        [(*row, kinds[row[0]] if rng.random() < 0.9 else 1.0) for row in made],
+        "id int, a double, b double, c double, kind double").repartition(3, "id")).cache()
+    deep = RandomForestClassifier(labelCol="kind", numTrees=12, maxDepth=10, seed=42)
+
+    def right(model):
+        found = predictions(model, table)
+        return sum(found[i] == kind for i, kind in kinds.items()) / len(kinds)
+
+    expected = right(deep.fit(table))
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("grown on the driver"))
+    model = ForestGrower(deep, nodes_at_once=5000).fit(table)
+    assert model.trees["tree"].to_pylist() == list(range(12))
+    assert right(model) > expected - 0.02
+    assert ForestGrower(deep, nodes_at_once=5000).fit(table).trees == model.trees
+    models.save_model(PipelineModel([model]), f"{scratch_dir}/model")
+    assert shares(models.load_model(f"{scratch_dir}/model"), table) == shares(model, table)
+
+
+def test_sides_with_the_same_most_frequent_class_are_joined():
+    tree = [np.array([1, 2, 0, 0, 0]), np.array([0.5, 7.0, 0, 0, 0]), np.array([1, 3, 2, 3, 4]),
+            np.array([2, 4, 2, 3, 4]), np.array([[0, 0], [0, 0], [1, 4], [3, 1], [3, 1.0]])]
+    _, value, left, right, votes = _pruned(*tree)
+    assert (value[0], left.tolist(), right.tolist()) == (0.5, [1, 1, 2], [2, 1, 2])
+    assert votes.tolist() == [[0, 0], [0.75, 0.25], [0.2, 0.8]]
